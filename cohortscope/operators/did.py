@@ -39,14 +39,27 @@ def _period_matrix(cells: DataFrame, unit: str, n_periods: int) -> np.ndarray:
     """M = diag(n_p) - sum_u c_u c_u' / n_u from (unit, __p) cells, without emitting pairs."""
     size = n_periods
 
+    def add_unit(acc: np.ndarray, idx: np.ndarray) -> None:
+        counts = np.bincount(idx, minlength=size).astype(float)
+        acc -= np.outer(counts, counts) / counts.sum()
+        acc[np.diag_indices(size)] += counts
+
     def partial(batches):
+        # Rows arrive sorted by unit; a unit may straddle two Arrow batches, so the last unit
+        # of each batch is held back until the next batch shows whether it continues.
         acc = np.zeros((size, size))
+        held_unit, held_idx = None, np.zeros(0, dtype=np.int64)
         for pdf in batches:
-            for _, grp in pdf.groupby(unit, sort=False):
+            for u, grp in pdf.groupby(unit, sort=False):
                 idx = grp["__p"].to_numpy()
-                counts = np.bincount(idx, minlength=size).astype(float)
-                acc -= np.outer(counts, counts) / counts.sum()
-                acc[np.diag_indices(size)] += counts
+                if held_unit is not None and u == held_unit:
+                    held_idx = np.concatenate([held_idx, idx])
+                    continue
+                if held_unit is not None:
+                    add_unit(acc, held_idx)
+                held_unit, held_idx = u, idx
+        if held_unit is not None:
+            add_unit(acc, held_idx)
         nz = np.nonzero(acc)
         yield pd.DataFrame({"i": nz[0].astype("int32"), "j": nz[1].astype("int32"), "v": acc[nz]})
 

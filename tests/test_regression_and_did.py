@@ -100,3 +100,11 @@ def test_twfe_scenarios_share_one_system(spark):
         want, _ = _dense_did([r[0] for r in base], [r[1] for r in base], np.array([r[2] for r in base]),
                              np.array([r[4] for r in rows if r[0] == s], float))
         assert got[s] == pytest.approx(want, rel=1e-8)
+
+
+def test_twfe_units_split_across_arrow_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        test_twfe_matches_dummy_regression(spark, 17)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
