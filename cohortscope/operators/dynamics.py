@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscope.operators.panel import regularize_monthly
-from cohortscope.operators.series_kernels import adf_test, arma11_fit, autoregressions
+from cohortscope.operators.series_kernels import adf_test, arma11_fit, autoregressions, select_order
 
 _D, _L, _I, _S = T.DoubleType(), T.LongType(), T.IntegerType(), T.StringType()
 
@@ -23,6 +23,16 @@ def _schema(key: str, key_type, fields) -> T.StructType:
     return T.StructType([T.StructField(key, key_type)] + [T.StructField(n, t) for n, t in fields])
 
 
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by series key over all cores before a CPU-heavy grouped fit.
+
+    The rows are few (tens per series) but each series costs real CPU, so the partition
+    count follows the cluster's parallelism rather than the data size; adaptive execution
+    does not coalesce an explicit repartition, and the grouped UDF reuses this partitioning.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def _series(pdf: pd.DataFrame, value: str) -> np.ndarray:
     return pdf.sort_values("date")[value].to_numpy(dtype=float, na_value=np.nan)
 
@@ -43,7 +53,7 @@ def autoregression(df: DataFrame, key: str, value: str, max_order: int = 12) ->
         k = pdf[key].iloc[0]
         return pd.DataFrame([{key: k, **r} for r in rows], columns=schema.fieldNames())
 
-    return gridded(df, key, value).groupBy(key).applyInPandas(fit, schema)
+    return spread_by_key(gridded(df, key, value), key).groupBy(key).applyInPandas(fit, schema)
 
 
 def select_ar_order(fits: DataFrame, key: str) -> DataFrame:
@@ -62,7 +72,7 @@ def adf(df: DataFrame, key: str, value: str) -> DataFrame:
         r = adf_test(_series(pdf, value))
         return pd.DataFrame([{key: pdf[key].iloc[0], **r}], columns=schema.fieldNames())
 
-    return df.select(key, "date", value).groupBy(key).applyInPandas(fit, schema)
+    return spread_by_key(df.select(key, "date", value), key).groupBy(key).applyInPandas(fit, schema)
 
 
 def arma11(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -75,7 +85,7 @@ def arma11(df: DataFrame, key: str, value: str) -> DataFrame:
         r = arma11_fit(_series(pdf, value))
         return pd.DataFrame([{key: pdf[key].iloc[0], **r}], columns=schema.fieldNames())
 
-    return gridded(df, key, value).groupBy(key).applyInPandas(fit, schema)
+    return spread_by_key(gridded(df, key, value), key).groupBy(key).applyInPandas(fit, schema)
 
 
 def dynamics_report(keys: DataFrame, key: str, ar_choice: DataFrame, adf_rows: DataFrame,
@@ -85,3 +95,37 @@ def dynamics_report(keys: DataFrame, key: str, ar_choice: DataFrame, adf_rows: D
             .join(ar_choice.select(key, F.col("p").alias("ar_order"), F.col("aic").alias("ar_aic")), key, "left")
             .join(adf_rows.select(key, F.col("p_value").alias("adf_pvalue")), key, "left")
             .join(arma_rows.select(key, F.col("aic").alias("arma_aic")), key, "left"))
+
+
+def _monthly_grid(pdf: pd.DataFrame, value: str) -> np.ndarray:
+    """The series on its monthly grid from first to last date, NaN where a month is missing."""
+    dates = pd.to_datetime(pdf["date"])
+    months = (dates.dt.year * 12 + dates.dt.month).to_numpy()
+    values = pdf[value].to_numpy(dtype=float, na_value=np.nan)
+    grid = np.full(months.max() - months.min() + 1, np.nan)
+    grid[months - months.min()] = values
+    return grid
+
+
+def dynamics_report_one_pass(df: DataFrame, key: str, value: str, max_order: int = 12) -> DataFrame:
+    """The dynamics report computed in a single grouped pass (one shuffle, one Python stage).
+
+    Same values as joining select_ar_order, adf and arma11: per series the AR order with the
+    lowest AIC, the ADF p-value of the non-null values, and the ARMA(1,1) AIC.
+    """
+    key_type = df.schema[key].dataType
+    schema = _schema(key, key_type, [("ar_order", _I), ("ar_aic", _D), ("adf_pvalue", _D), ("arma_aic", _D)])
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        k = pdf[key].iloc[0]
+        observed = pdf[pdf["date"].notna()]
+        if observed.empty:
+            return pd.DataFrame([{key: k}], columns=schema.fieldNames())
+        grid = _monthly_grid(observed, value)
+        order, aic = select_order(autoregressions(grid, max_order))
+        return pd.DataFrame([{key: k, "ar_order": order, "ar_aic": aic,
+                              "adf_pvalue": adf_test(grid)["p_value"], "arma_aic": arma11_fit(grid)["aic"]}],
+                            columns=schema.fieldNames())
+
+    return spread_by_key(df.select(key, "date", value), key).groupBy(key).applyInPandas(fit, schema)

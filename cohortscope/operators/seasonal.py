@@ -34,7 +34,8 @@ def stl_decompose(filled: DataFrame, key: str, value: str, period: int = 12, min
                              "seasonal": seasonal, "trend": trend, "resid": resid})
 
     key_type = filled.schema[key].dataType
-    return filled.select(key, "date", value).groupBy(key).applyInPandas(fit, stl_schema(key, key_type))
+    spread = filled.select(key, "date", value).repartition(filled.sparkSession.sparkContext.defaultParallelism, key)
+    return spread.groupBy(key).applyInPandas(fit, stl_schema(key, key_type))
 
 
 def fit_window_series(panel: DataFrame, key: str, value: str, start: str, end: str) -> DataFrame:

@@ -154,10 +154,7 @@ def arma_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_dynamics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    res = family_residuals_from_dir(spark, data_dir)
-    ar = dynamics.select_ar_order(dynamics.autoregression(res, "familia", RESIDUAL), "familia")
-    return dynamics.dynamics_report(res, "familia", ar, dynamics.adf(res, "familia", RESIDUAL),
-                                    dynamics.arma11(res, "familia", RESIDUAL))
+    return dynamics.dynamics_report_one_pass(family_residuals_from_dir(spark, data_dir), "familia", RESIDUAL)
 
 
 # ---------------------------------------------------------------- exposure cohorts
@@ -224,7 +221,4 @@ def cohort_arma_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_dynamics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    res = cohort_residuals_from_dir(spark, data_dir)
-    ar = dynamics.select_ar_order(dynamics.autoregression(res, "cat", RESIDUAL), "cat")
-    return dynamics.dynamics_report(res, "cat", ar, dynamics.adf(res, "cat", RESIDUAL),
-                                    dynamics.arma11(res, "cat", RESIDUAL))
+    return dynamics.dynamics_report_one_pass(cohort_residuals_from_dir(spark, data_dir), "cat", RESIDUAL)

@@ -122,3 +122,8 @@ def test_dynamics_jobs_per_series(spark):
               .collect()}
     assert report["short"].ar_order is None and report["short"].arma_aic is None
     assert report["a"].adf_pvalue is not None and report["a"].arma_aic is not None
+    fused = {r.k: r for r in dynamics.dynamics_report_one_pass(df, "k", "y").collect()}
+    for k, r in report.items():
+        for c in ("ar_order", "ar_aic", "adf_pvalue", "arma_aic"):
+            a, b = getattr(r, c), getattr(fused[k], c)
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12), (k, c)
