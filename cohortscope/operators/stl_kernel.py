@@ -10,10 +10,11 @@ number of points, and the cycle-subseries smoothed values extrapolated one perio
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
+# Operators already built in this process, keyed by series length and STL settings.
+_OPERATORS: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
+
 
 def _loess_weights(n: int, span: int, degree: int, xs: float, left: int, right: int) -> np.ndarray | None:
     """Weights over points left..right (1-based) whose dot product with y is the fit at xs."""
@@ -90,11 +91,18 @@ def _moving_average_matrix(n: int, length: int) -> np.ndarray:
     return out
 
 
-@lru_cache(maxsize=256)
 def stl_operators(n: int, period: int = 12, seasonal: int = 7, trend: int = 23, low_pass: int = 13,
                   seasonal_deg: int = 1, trend_deg: int = 1, low_pass_deg: int = 1,
                   inner: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """(S, T) with seasonal = S @ y and trend = T @ y for a series of length n."""
+    """(S, T) with seasonal = S @ y and trend = T @ y for a series of length n (built once per process)."""
+    key = (n, period, seasonal, trend, low_pass, seasonal_deg, trend_deg, low_pass_deg, inner)
+    if key not in _OPERATORS:
+        _OPERATORS[key] = _build_operators(*key)
+    return _OPERATORS[key]
+
+
+def _build_operators(n: int, period: int, seasonal: int, trend: int, low_pass: int, seasonal_deg: int,
+                     trend_deg: int, low_pass_deg: int, inner: int) -> tuple[np.ndarray, np.ndarray]:
     ext = n + 2 * period
     cycle = np.zeros((ext, n))
     for j in range(period):
