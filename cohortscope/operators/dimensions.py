@@ -19,10 +19,19 @@ DIRECTORY_LABELS = [
 MOVEMENT_TABLE_ID = "microdados_movimentacao"
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when the dimension has at most ``max_rows`` rows (a bounded count)."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+def has_at_most(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when the table has at most ``max_rows`` rows; the count stops at max_rows + 1."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
+    """Hint a broadcast when the dimension has at most ``max_rows`` rows (a bounded count).
+
+    ``small`` passes a check already made on a table this one is a subset of.
+    """
+    if small is None:
+        small = has_at_most(dim, max_rows)
+    return F.broadcast(dim) if small else dim
 
 
 def directory_label_sets(directory: DataFrame, prefix: str = "cbo_2002_") -> DataFrame:
@@ -45,14 +54,15 @@ def dictionary_for(dictionary: DataFrame, column: str, table_id: str = MOVEMENT_
 
 
 def decode_column(facts: DataFrame, dictionary: DataFrame, column: str, label_col: str | None = None,
-                  code: F.Column | None = None, table_id: str = MOVEMENT_TABLE_ID) -> DataFrame:
+                  code: F.Column | None = None, table_id: str = MOVEMENT_TABLE_ID,
+                  small: bool | None = None) -> DataFrame:
     """Add the dictionary label of ``column`` as ``label_col`` (default: replace the column).
 
     Unknown codes give NULL; a code listed k times gives k rows. ``code`` overrides the
     expression matched against the dictionary keys (e.g. an integer rendered as text).
     """
     label_col = label_col or column
-    codes = broadcast_if_small(dictionary_for(dictionary, column, table_id))
+    codes = broadcast_if_small(dictionary_for(dictionary, column, table_id), small=small)
     key = code if code is not None else F.col(column)
     joined = facts.join(codes, key == F.col("__code"), "left").drop("__code")
     if label_col == column:
@@ -62,7 +72,11 @@ def decode_column(facts: DataFrame, dictionary: DataFrame, column: str, label_co
 
 def decode_columns(facts: DataFrame, dictionary: DataFrame, columns: list[str],
                    table_id: str = MOVEMENT_TABLE_ID) -> DataFrame:
-    """Replace each coded column by its label, one broadcast left join per column."""
+    """Replace each coded column by its label, one broadcast left join per column.
+
+    The whole dictionary is size-checked once; each column's codes are a subset of it.
+    """
+    small = has_at_most(dictionary)
     for c in columns:
-        facts = decode_column(facts, dictionary, c, table_id=table_id)
+        facts = decode_column(facts, dictionary, c, table_id=table_id, small=small)
     return facts
