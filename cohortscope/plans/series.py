@@ -222,3 +222,25 @@ def cohort_arma_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_dynamics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dynamics.dynamics_report_one_pass(cohort_residuals_from_dir(spark, data_dir), "cat", RESIDUAL)
+
+
+# ---------------------------------------------------------------- every US minor group
+
+def minor_group_chain(spark: SparkSession, data_dir: str) -> Residuals:
+    """The adjust, detrend and standardise chain over every minor group the crosswalk reaches."""
+    from cohortscope.plans.flows import flows_from_dir, minor_group_time_series
+
+    work_dir(spark)
+    (crosswalk,) = load(spark, data_dir, "occupation_crosswalk")
+    panel = minor_group_time_series(flows_from_dir(spark, data_dir), crosswalk).checkpoint()
+    return residual_chain(panel, "minor_group", t_origin_needs_value=False)
+
+
+def minor_group_dynamics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per US minor group: AR order and AIC, ADF p-value and ARMA(1,1) AIC of its standardised residuals.
+
+    Ranks all groups, not only the four cohorts, by how persistent their adjusted employment
+    flows are, using the same chain and models as the cohort report.
+    """
+    res = minor_group_chain(spark, data_dir).panel.checkpoint()
+    return dynamics.dynamics_report_one_pass(res, "minor_group", RESIDUAL)
