@@ -1,6 +1,6 @@
 """cohortscope: cohort and panel analytics for labour-market movement data on Apache Spark.
 
-The package turns raw job-movement declarations and occupation reference tables into
+The package turns raw job-movement declarations and occupation lookup tables into
 exposure cohorts, monthly cohort and family series, seasonal adjustments, per-series
 dynamics models, robust trend comparisons and difference-in-differences estimates.
 Every step is a DataFrame -> DataFrame function; per-series numerical fits run inside

@@ -1,6 +1,6 @@
 """Task-level AI usage exposure, its minor-group totals, rank flags and the four cohorts.
 
-All inputs here are reference tables (tens of thousands of rows at most), but the plans are
+All inputs here are lookup tables (tens of thousands of rows at most), but the plans are
 written as joins and aggregates so they stay distributed; global totals are single numbers
 computed by an aggregate and used as literals.
 """

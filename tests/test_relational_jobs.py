@@ -1,9 +1,9 @@
-"""Relational jobs against their reference SQL on the smallest scale and on the dirty tables."""
+"""Relational jobs against their SQL statements on the smallest scale and on the dirty tables."""
 
 import pytest
 
 from cohortscope.plans import comparison, exposure, extract, flows, incremental, quality, series
-from cohortscope.plans import reference_sql as sql
+from cohortscope.plans import relational_sql as sql
 from comparison import diff, duck
 
 JOBS = [
@@ -34,7 +34,7 @@ JOBS = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,statement,digits", JOBS, ids=[j[0] for j in JOBS])
-def test_job_matches_reference_sql(spark, data_root, scale, name, job, statement, digits):
+def test_job_matches_relational_sql(spark, data_root, scale, name, job, statement, digits):
     data_dir = f"{data_root}/{scale}"
     extra, missing = diff(job(spark, data_dir).collect(), duck(data_dir).execute(statement).fetchall(), digits)
     assert not extra and not missing, (list(extra.items())[:3], list(missing.items())[:3])
