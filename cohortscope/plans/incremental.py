@@ -1,11 +1,14 @@
 """Keeping the movement extract current by merging batches of newly received declarations.
 
 The store keeps the seven-key sums and the count of non-null values per group (so a group
-with only NULL balances stays NULL). Each merged batch writes a new snapshot folder and then
-a commit marker naming the batch; readers use the newest committed snapshot only. A batch
-that fails before its marker leaves the store unchanged, and a batch offered again after a
-stop is recognised by its marker and skipped, so nothing is lost or counted twice. Labels
-come from the directory and dictionary when the extract is read, exactly as in the batch job.
+with only NULL balances stays NULL), split by reference year. Merging a batch rewrites only
+the years the batch touches (late declarations reach back into old years, but a batch spans
+few of them); every other year is carried into the new version by reference. Each version
+is a small manifest of (year, folder) rows, and a commit marker naming the batch makes it
+current. Readers use the newest committed manifest only, so a batch that fails before its
+marker leaves the store unchanged, and a batch offered again after a stop is recognised by
+its marker and skipped: nothing is lost or counted twice. Labels come from the directory and
+dictionary when the extract is read, exactly as in the batch job.
 """
 
 from __future__ import annotations
@@ -21,35 +24,48 @@ from cohortscope.session import new_run_dir
 from cohortscope.sources import write_parquet_table
 from cohortscope.sources.folders import complete_subfolders
 
+STATE_SCHEMA = ("ano int, mes int, cbo_2002 string, categoria string, grau_instrucao string, "
+                "tipo_estabelecimento string, tipo_movimentacao string, saldo_sum bigint, saldo_n bigint")
+
 
 def aggregate_batch(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*GROUP_KEYS).agg(F.sum("saldo_movimentacao").alias("saldo_sum"),
                                           F.count("saldo_movimentacao").alias("saldo_n"))
 
 
+def _year_token(year) -> str:
+    return "null" if year is None else str(year)
+
+
 class ExtractStore:
-    """A folder of versioned extract snapshots with one commit marker per merged batch."""
+    """A folder of per-year extract versions, manifests and one commit marker per merged batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
     def _commits(self) -> list[tuple[int, str, str]]:
+        """(version, batch id, marker folder) of every committed batch, oldest first."""
         out = []
         for name in complete_subfolders(self.spark, f"{self.root}/_commits"):
-            version, batch_id = name.split("__", 1)
+            version, batch_id, _ = name.split("__", 2)
             out.append((int(version), batch_id, name))
         return sorted(out)
 
     def committed_batches(self) -> set[str]:
         return {b for _, b, _ in self._commits()}
 
+    def _manifest(self, marker: str) -> dict[str, str]:
+        manifest = self.spark.read.json(f"{self.root}/_commits/{marker}").first()["manifest"]
+        return {r.year: r.path for r in self.spark.read.json(manifest).collect()}
+
     def current(self) -> DataFrame | None:
         commits = self._commits()
         if not commits:
             return None
-        version = commits[-1][0]
-        snap = [n for n in complete_subfolders(self.spark, f"{self.root}/snapshots") if n.startswith(f"v{version:08d}-")]
-        return self.spark.read.parquet(f"{self.root}/snapshots/{snap[0]}")
+        paths = sorted(self._manifest(commits[-1][2]).values())
+        if not paths:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Upsert one batch; False when the batch was already merged."""
@@ -59,14 +75,28 @@ class ExtractStore:
         if batch_id in {b for _, b, _ in commits}:
             return False
         version = (commits[-1][0] if commits else 0) + 1
-        incoming = aggregate_batch(batch)
-        current = self.current()
-        merged = incoming if current is None else (
-            current.unionByName(incoming).groupBy(*GROUP_KEYS)
-            .agg(F.sum("saldo_sum").alias("saldo_sum"), F.sum("saldo_n").alias("saldo_n")))
-        write_parquet_table(merged, f"{self.root}/snapshots/v{version:08d}-{uuid.uuid4().hex[:8]}")
-        marker = self.spark.createDataFrame([(batch_id, version)], "batch_id string, version int")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:08d}__{batch_id}")
+        manifest = self._manifest(commits[-1][2]) if commits else {}
+        attempt = uuid.uuid4().hex[:8]
+        incoming = aggregate_batch(batch).persist()
+        touched = [r[0] for r in incoming.select("ano").distinct().collect()]
+        for year in touched:
+            token = _year_token(year)
+            in_year = F.col("ano").isNull() if year is None else F.col("ano") == year
+            new_rows = incoming.where(in_year)
+            if token in manifest:
+                old = self.spark.read.schema(STATE_SCHEMA).parquet(manifest[token])
+                new_rows = (old.unionByName(new_rows).groupBy(*GROUP_KEYS)
+                            .agg(F.sum("saldo_sum").alias("saldo_sum"), F.sum("saldo_n").alias("saldo_n")))
+            path = f"{self.root}/years/ano={token}/v{version:08d}-{attempt}"
+            manifest[token] = write_parquet_table(new_rows, path)
+        incoming.unpersist()
+        manifest_path = f"{self.root}/manifests/v{version:08d}-{attempt}"
+        entries = self.spark.createDataFrame(sorted(manifest.items()), "year string, path string")
+        entries.coalesce(1).write.mode("errorifexists").json(manifest_path)
+        marker = self.spark.createDataFrame([(batch_id, version, manifest_path)],
+                                            "batch_id string, version int, manifest string")
+        marker.coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/_commits/{version:08d}__{batch_id}__{attempt}")
         return True
 
     def extract(self, directory: DataFrame, dictionary: DataFrame) -> DataFrame:
