@@ -2,8 +2,9 @@
 
 The store keeps the seven-key sums and the count of non-null values per group (so a group
 with only NULL balances stays NULL), split by reference year. Merging a batch rewrites only
-the years the batch touches (late declarations reach back into old years, but a batch spans
-few of them); every other year is carried into the new version by reference. Each version
+the years the batch touches, in one partitioned write (late declarations reach back into old
+years, but a batch spans few of them); every other year is carried into the new version by
+reference. Each version
 is a small manifest of (year, folder) rows, and a commit marker naming the batch makes it
 current. Readers use the newest committed manifest only, so a batch that fails before its
 marker leaves the store unchanged, and a batch offered again after a stop is recognised by
@@ -33,8 +34,15 @@ def aggregate_batch(batch: DataFrame) -> DataFrame:
                                           F.count("saldo_movimentacao").alias("saldo_n"))
 
 
+_MANIFEST = "year string, path string"
+_MARKER = "batch_id string, version int, manifest string"
+
+# Folder name Spark gives a NULL partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _year_token(year) -> str:
-    return "null" if year is None else str(year)
+    return _NULL_PARTITION if year is None else str(year)
 
 
 class ExtractStore:
@@ -55,8 +63,13 @@ class ExtractStore:
         return {b for _, b, _ in self._commits()}
 
     def _manifest(self, marker: str) -> dict[str, str]:
-        manifest = self.spark.read.json(f"{self.root}/_commits/{marker}").first()["manifest"]
-        return {r.year: r.path for r in self.spark.read.json(manifest).collect()}
+        manifest = self.spark.read.schema(_MARKER).json(f"{self.root}/_commits/{marker}").first()["manifest"]
+        return {r.year: r.path for r in self.spark.read.schema(_MANIFEST).json(manifest).collect()}
+
+    def _read_year(self, path: str) -> DataFrame:
+        """One year's folder of a version, with its ano column restored from the folder name."""
+        base = path.rsplit("/", 1)[0]
+        return self.spark.read.option("basePath", base).schema(STATE_SCHEMA).parquet(path)
 
     def current(self) -> DataFrame | None:
         commits = self._commits()
@@ -65,7 +78,11 @@ class ExtractStore:
         paths = sorted(self._manifest(commits[-1][2]).values())
         if not paths:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
+        years = [self._read_year(p) for p in paths]
+        state = years[0]
+        for more in years[1:]:
+            state = state.unionByName(more)
+        return state
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Upsert one batch; False when the batch was already merged."""
@@ -79,22 +96,22 @@ class ExtractStore:
         attempt = uuid.uuid4().hex[:8]
         incoming = aggregate_batch(batch).persist()
         touched = [r[0] for r in incoming.select("ano").distinct().collect()]
-        for year in touched:
-            token = _year_token(year)
-            in_year = F.col("ano").isNull() if year is None else F.col("ano") == year
-            new_rows = incoming.where(in_year)
-            if token in manifest:
-                old = self.spark.read.schema(STATE_SCHEMA).parquet(manifest[token])
-                new_rows = (old.unionByName(new_rows).groupBy(*GROUP_KEYS)
-                            .agg(F.sum("saldo_sum").alias("saldo_sum"), F.sum("saldo_n").alias("saldo_n")))
-            path = f"{self.root}/years/ano={token}/v{version:08d}-{attempt}"
-            manifest[token] = write_parquet_table(new_rows, path)
+        parts = [incoming] + [self._read_year(manifest[_year_token(y)]) for y in touched
+                              if _year_token(y) in manifest]
+        merged = parts[0]
+        for more in parts[1:]:
+            merged = merged.unionByName(more)
+        merged = (merged.groupBy(*GROUP_KEYS)
+                  .agg(F.sum("saldo_sum").alias("saldo_sum"), F.sum("saldo_n").alias("saldo_n")))
+        version_dir = f"{self.root}/years/v{version:08d}-{attempt}"
+        write_parquet_table(merged, version_dir, partition_by=["ano"])
         incoming.unpersist()
+        for year in touched:
+            manifest[_year_token(year)] = f"{version_dir}/ano={_year_token(year)}"
         manifest_path = f"{self.root}/manifests/v{version:08d}-{attempt}"
-        entries = self.spark.createDataFrame(sorted(manifest.items()), "year string, path string")
+        entries = self.spark.createDataFrame(sorted(manifest.items()), _MANIFEST)
         entries.coalesce(1).write.mode("errorifexists").json(manifest_path)
-        marker = self.spark.createDataFrame([(batch_id, version, manifest_path)],
-                                            "batch_id string, version int, manifest string")
+        marker = self.spark.createDataFrame([(batch_id, version, manifest_path)], _MARKER)
         marker.coalesce(1).write.mode("errorifexists").json(
             f"{self.root}/_commits/{version:08d}__{batch_id}__{attempt}")
         return True
