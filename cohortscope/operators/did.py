@@ -133,3 +133,67 @@ def twfe_effects(panel: DataFrame, unit: str, period: str, y: str, treatment: st
     return out.select(*keep, "effect", se.alias("std_err"), z.alias("z"), two_sided_p(z).alias("p_value"),
                       (F.col("effect") - Z_95 * se).alias("ci_lower"), (F.col("effect") + Z_95 * se).alias("ci_upper"),
                       F.col("n").cast("long"), F.col("n_units").cast("long"), F.col("n_periods").cast("long"))
+
+
+def twfe_multi_effects(panel: DataFrame, unit: str, period: str, y: str, regressors: list[str]) -> list[dict]:
+    """Least-squares coefficients of several regressors with unit and period effects, HC1 errors.
+
+    Each regressor is partialled out of both sets of effects exactly as in ``twfe_effects``;
+    the K x K normal equations and the HC1 meat then come from one aggregate each, so only
+    K x K sums and P-vectors reach the driver. HC1 scale: n / (n - units - periods + 1 - K).
+    A regressor that is collinear with the effects or the others gets NULL values.
+    """
+    k = len(regressors)
+    base = panel.select(unit, period).distinct()
+    index, n_periods = _period_index(base, period)
+    m_pinv = np.linalg.pinv(_period_matrix(base.join(F.broadcast(index), period), unit, n_periods))
+    wu = Window.partitionBy(unit)
+    cols = regressors + [y]
+    rows = panel.join(F.broadcast(index), period).select(unit, "__p", *[F.col(c).cast("double").alias(c) for c in cols])
+    for c in cols:
+        rows = rows.withColumn(f"__u_{c}", F.col(c) - F.avg(c).over(wu))
+    sums = {r["__p"]: r for r in rows.groupBy("__p").agg(*[F.sum(f"__u_{c}").alias(c) for c in cols]).collect()}
+    rhs = np.array([[sums[p][c] if p in sums else 0.0 for c in cols] for p in range(n_periods)])
+    gamma = m_pinv @ rhs
+    spark = panel.sparkSession
+    gschema = T.StructType([T.StructField("__p", T.IntegerType())]
+                           + [T.StructField(f"__g_{c}", T.DoubleType()) for c in cols])
+    gammas = spark.createDataFrame([(p, *map(float, gamma[p])) for p in range(n_periods)], gschema)
+    rows = rows.join(F.broadcast(gammas), "__p")
+    for c in cols:
+        rows = rows.withColumn(f"__t_{c}", F.col(f"__u_{c}") - (F.col(f"__g_{c}") - F.avg(f"__g_{c}").over(wu)))
+    xt = [F.col(f"__t_{c}") for c in regressors]
+    yt = F.col(f"__t_{y}")
+    moments = rows.agg(*[F.sum(xt[i] * xt[j]).alias(f"g{i}_{j}") for i in range(k) for j in range(i, k)],
+                       *[F.sum(xt[i] * yt).alias(f"b{i}") for i in range(k)],
+                       *[F.sum(F.col(f"__u_{c}") ** 2).alias(f"s{i}") for i, c in enumerate(regressors)],
+                       F.count(F.lit(1)).alias("n"), F.count_distinct(unit).alias("units")).first()
+    gram = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            gram[i, j] = gram[j, i] = moments[f"g{i}_{j}"]
+    b = np.array([moments[f"b{i}"] for i in range(k)])
+    identified = np.array([gram[i, i] > 1e-9 * max(moments[f"s{i}"], 1e-12) for i in range(k)])
+    keep = np.where(identified)[0]
+    beta = np.full(k, np.nan)
+    if len(keep) and np.linalg.matrix_rank(gram[np.ix_(keep, keep)]) == len(keep):
+        beta[keep] = np.linalg.solve(gram[np.ix_(keep, keep)], b[keep])
+    else:
+        keep = np.array([], dtype=int)
+    n, units = moments["n"], moments["units"]
+    cov = np.full((k, k), np.nan)
+    dof = n - units - n_periods + 1 - len(keep)
+    if len(keep) and dof > 0:
+        fitted = sum(F.lit(float(beta[i])) * xt[i] for i in keep)
+        e = yt - fitted
+        meat_row = rows.agg(*[F.sum(e * e * xt[i] * xt[j]).alias(f"m{i}_{j}") for i in keep for j in keep]).first()
+        meat = np.array([[meat_row[f"m{i}_{j}"] for j in keep] for i in keep])
+        bread = np.linalg.inv(gram[np.ix_(keep, keep)])
+        cov[np.ix_(keep, keep)] = bread @ meat @ bread * n / dof
+    out = []
+    for i, name in enumerate(regressors):
+        effect = None if np.isnan(beta[i]) else float(beta[i])
+        se = None if np.isnan(cov[i, i]) or cov[i, i] <= 0 else float(np.sqrt(cov[i, i]))
+        out.append({"term": name, "effect": effect, "std_err": se, "n": int(n), "n_units": int(units),
+                    "n_periods": n_periods})
+    return out

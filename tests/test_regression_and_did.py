@@ -108,3 +108,33 @@ def test_twfe_units_split_across_arrow_batches(spark):
         test_twfe_matches_dummy_regression(spark, 17)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_multi_regressor_twfe_matches_dense_regression(spark):
+    from cohortscope.operators.did import twfe_multi_effects
+
+    rng = np.random.default_rng(8)
+    cells = []
+    for u in range(5):
+        for p in range(16):
+            if rng.uniform() < 0.1:
+                continue
+            d1 = int(u == 0 and p >= 8)
+            d2 = int(u == 0 and p == 7)
+            y = u - 0.3 * p + 4.0 * d1 + 1.0 * d2 + rng.normal()
+            cells.append((f"u{u}", p, y, d1, d2))
+    df = spark.createDataFrame(cells, "unit string, period int, y double, d1 int, d2 int")
+    got = twfe_multi_effects(df, "unit", "period", "y", ["d1", "d2"])
+    units = sorted({c[0] for c in cells})
+    periods = sorted({c[1] for c in cells})[1:]
+    x = np.column_stack([np.array([c[0] == u for c in cells], float) for u in units]
+                        + [np.array([c[1] == p for c in cells], float) for p in periods]
+                        + [np.array([c[3] for c in cells], float), np.array([c[4] for c in cells], float)])
+    yv = np.array([c[2] for c in cells])
+    beta = np.linalg.lstsq(x, yv, rcond=None)[0]
+    e = yv - x @ beta
+    bread = np.linalg.inv(x.T @ x)
+    cov = bread @ (x.T * e ** 2) @ x @ bread * len(yv) / (len(yv) - x.shape[1])
+    for i, fit in enumerate(got):
+        assert fit["effect"] == pytest.approx(beta[-2 + i], rel=1e-8)
+        assert fit["std_err"] == pytest.approx(math.sqrt(cov[-2 + i, -2 + i]), rel=1e-8)
