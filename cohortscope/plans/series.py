@@ -244,3 +244,17 @@ def minor_group_dynamics_report_job(spark: SparkSession, data_dir: str) -> DataF
     """
     res = minor_group_chain(spark, data_dir).panel.checkpoint()
     return dynamics.dynamics_report_one_pass(res, "minor_group", RESIDUAL)
+
+
+def minor_group_trend_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every US minor group's seasonally adjusted drift with an HC1 error, ranked by slope.
+
+    Ranks all crosswalk-reached groups, not only two cohorts, by how fast their adjusted net
+    flows grow or shrink; rank 1 is the steepest rise, ties by group code.
+    """
+    from cohortscope.operators.ranking import ordinal_rank
+    from cohortscope.operators.regression import trend_with_hc1
+
+    panel = minor_group_chain(spark, data_dir).panel
+    trends = trend_with_hc1(panel, "minor_group", "net_jobs_dS", "t")
+    return trends.withColumn("rank_slope_desc", ordinal_rank("slope", "minor_group").cast("int"))

@@ -138,3 +138,16 @@ def test_multi_regressor_twfe_matches_dense_regression(spark):
     for i, fit in enumerate(got):
         assert fit["effect"] == pytest.approx(beta[-2 + i], rel=1e-8)
         assert fit["std_err"] == pytest.approx(math.sqrt(cov[-2 + i, -2 + i]), rel=1e-8)
+
+
+def test_trend_with_hc1_matches_dense_fit(spark):
+    from cohortscope.operators.regression import trend_with_hc1
+
+    rng = np.random.default_rng(12)
+    rows = [("g", float(i), 0.4 * i + rng.normal() * (1 + i / 10)) for i in range(25)] + [("h", 0.0, 1.0)]
+    got = {r.k: r for r in trend_with_hc1(spark.createDataFrame(rows, "k string, t double, y double"),
+                                          "k", "y", "t").collect()}
+    x = np.column_stack([np.ones(25), np.arange(25.0)])
+    beta, cov = _hc1(x, np.array([r[2] for r in rows[:25]]))
+    assert got["g"].slope == pytest.approx(beta[1]) and got["g"].std_err == pytest.approx(math.sqrt(cov[1, 1]))
+    assert got["h"].std_err is None
