@@ -39,3 +39,51 @@ def test_linear_trend_and_r2(spark):
     assert lines["a"].r2 == pytest.approx(1.0)
     assert lines["b"].n == 1 and lines["b"].slope is None
     assert lines["c"].slope == pytest.approx(0.0) and lines["c"].r2 is None
+
+
+def _interpolate_reference(values):
+    """Straight-line fill by position; trailing gaps repeat the last value, leading stay empty."""
+    known = [i for i, v in enumerate(values) if v is not None]
+    out = []
+    for i, v in enumerate(values):
+        if v is not None:
+            out.append(float(v))
+            continue
+        before = [j for j in known if j < i]
+        after = [j for j in known if j > i]
+        if not before:
+            out.append(None)
+        elif not after:
+            out.append(float(values[before[-1]]))
+        else:
+            a, b = before[-1], after[0]
+            out.append(values[a] + (values[b] - values[a]) * (i - a) / (b - a))
+    return out
+
+
+def test_interpolation_matches_reference_on_random_gaps(spark):
+    import random
+
+    rng = random.Random(5)
+    rows, expected = [], {}
+    for s in range(12):
+        n = rng.randint(1, 30)
+        values = [rng.choice([None, rng.randint(-50, 50)]) for _ in range(n)]
+        for i, v in enumerate(values):
+            rows.append((f"s{s}", d(i + 1), v))
+        expected[f"s{s}"] = _interpolate_reference(values)
+    got = {}
+    for r in interpolate_linear(spark.createDataFrame(rows, "k string, date date, v long"), "k", "v", "value").collect():
+        got.setdefault(r.k, {})[r.date] = r.value
+    for k, want in expected.items():
+        series = [got[k][d(i + 1)] for i in range(len(want))]
+        assert [x is None for x in series] == [x is None for x in want]
+        assert all(a == pytest.approx(b) for a, b in zip(series, want) if b is not None)
+
+
+def test_zscore_invariant_to_shift_and_positive_scale(spark):
+    rows = [("a", float(v)) for v in (3, 7, 1, 9, 4)]
+    moved = [("a", 2.5 * v - 11.0) for _, v in rows]
+    z1 = [r.z for r in zscore(spark.createDataFrame(rows, "k string, v double"), "k", "v", "z").collect()]
+    z2 = [r.z for r in zscore(spark.createDataFrame(moved, "k string, v double"), "k", "v", "z").collect()]
+    assert sorted(z1) == pytest.approx(sorted(z2))
