@@ -146,3 +146,45 @@ def minor_group_time_series_job(spark: SparkSession, data_dir: str) -> DataFrame
 def crosswalk_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     (crosswalk,) = load(spark, data_dir, "occupation_crosswalk")
     return crosswalk_coverage(flows_from_dir(spark, data_dir), crosswalk, cohorts_from_dir(spark, data_dir))
+
+
+SENSITIVITY_KS = (5, 10, 20)
+
+
+def cohort_size_bridge(groups: DataFrame, ks=SENSITIVITY_KS) -> DataFrame:
+    """(k, minor_group, cat) for every cohort size k, from one ranking of the group table."""
+    from cohortscope.operators.ranking import ordinal_rank
+
+    ranked = groups.select(
+        "minor_group",
+        ordinal_rank("pct_total", "minor_group").alias("top_10"),
+        ordinal_rank("pct_total", "minor_group", descending=False).alias("bottom_10"),
+        ordinal_rank("aug", "minor_group").alias("top_10_aug"),
+        ordinal_rank("aut", "minor_group").alias("top_10_aut"),
+    )
+    long = ranked.unpivot("minor_group", ["top_10", "bottom_10", "top_10_aug", "top_10_aut"], "cat", "rank")
+    sizes = F.array(*[F.lit(k) for k in ks])
+    return (long.select("minor_group", "cat", "rank", F.explode(sizes).alias("k"))
+            .where(F.col("rank") <= F.col("k")).select(F.col("k").cast("int"), "minor_group", "cat"))
+
+
+def cohort_exposure_sensitivity(flows: DataFrame, crosswalk: DataFrame, groups: DataFrame,
+                                ks=SENSITIVITY_KS) -> DataFrame:
+    """The cohort series for several cohort sizes k in one pass over the flows.
+
+    Cohorts keep their names (top_10 means 'top k by usage share'); at k = 10 the rows equal
+    the flagship series.
+    """
+    bridge = (crosswalk_keys(crosswalk)
+              .join(F.broadcast(cohort_size_bridge(groups, ks).withColumnRenamed("minor_group", "onet_code")),
+                    "onet_code")
+              .select("__label", "k", "cat"))
+    return (_monthly_label_flows(flows)
+            .join(broadcast_if_small(bridge), F.col("cbo_subgroup") == F.col("__label"))
+            .groupBy("k", "date", "cat").agg(F.sum("net_jobs").cast("long").alias("net_jobs")))
+
+
+def cohort_exposure_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    (crosswalk,) = load(spark, data_dir, "occupation_crosswalk")
+    groups = group_exposure(task_exposure(*load(spark, data_dir, *TASK_TABLES)))
+    return cohort_exposure_sensitivity(flows_from_dir(spark, data_dir), crosswalk, groups)

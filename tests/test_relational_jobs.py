@@ -59,3 +59,11 @@ def test_approx_distinct_within_five_percent(spark, data_root):
     for r in got:
         occ, mun = exact[(r.ano, r.mes)]
         assert abs(r.n_occupations - occ) <= 0.05 * occ and abs(r.n_municipalities - mun) <= 0.05 * mun
+
+
+def test_sensitivity_at_k10_equals_the_flagship(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    by_k = flows.cohort_exposure_sensitivity_job(spark, data_dir)
+    ten = sorted(map(tuple, by_k.where("k = 10").select("date", "cat", "net_jobs").collect()))
+    assert ten == sorted(map(tuple, flows.series_from_dir(spark, data_dir).collect()))
+    assert {r.k for r in by_k.select("k").distinct().collect()} == {5, 10, 20}
