@@ -28,3 +28,9 @@ def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
                 names.append(child.getName())
     return sorted(names)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file (not a folder) on any Hadoop-supported store."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import glob
 import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -45,10 +46,12 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     Every Parquet file that appears under the table's path becomes new input; the stream
     checkpoint remembers which files were consumed, so a restart neither loses nor repeats one.
     """
+    from cohortscope.sources.folders import is_file
+
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, base = os.path.split(path)
+    if is_file(spark, path):
+        folder, base = posixpath.split(path)
         return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(path)
 
