@@ -14,7 +14,7 @@ from cohortscope.operators.dimensions import (DIRECTORY_LABELS, decode_column, d
                                               join_directory_labels)
 from cohortscope.plans.inputs import load
 from cohortscope.session import new_run_dir
-from cohortscope.sources import write_parquet_table
+from cohortscope.sources import read_table, write_parquet_table
 
 GROUP_KEYS = ["ano", "mes", "cbo_2002", "categoria", "grau_instrucao", "tipo_estabelecimento", "tipo_movimentacao"]
 CODED = ["categoria", "grau_instrucao", "tipo_estabelecimento", "tipo_movimentacao"]
@@ -93,3 +93,22 @@ def approx_distinct_occupations(movements: DataFrame, rsd: float = 0.01) -> Data
 def approx_distinct_occupations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     (movements,) = load(spark, data_dir, "job_movements")
     return approx_distinct_occupations(movements)
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register every input table of ``data_dir`` as a temp view under its own name."""
+    from cohortscope.schemas import INPUT_TABLES
+
+    for name in INPUT_TABLES:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return list(INPUT_TABLES)
+
+
+def sql_extract(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run a stored SQL query over the input tables registered as views (the refresh path).
+
+    Spark plans the text with the same optimizer as the DataFrame jobs, so filters and column
+    pruning still reach the Parquet scans.
+    """
+    register_tables(spark, data_dir)
+    return spark.sql(statement)

@@ -67,3 +67,10 @@ def test_sensitivity_at_k10_equals_the_flagship(spark, data_root):
     ten = sorted(map(tuple, by_k.where("k = 10").select("date", "cat", "net_jobs").collect()))
     assert ten == sorted(map(tuple, flows.series_from_dir(spark, data_dir).collect()))
     assert {r.k for r in by_k.select("k").distinct().collect()} == {5, 10, 20}
+
+
+def test_stored_sql_extract_matches_the_dataframe_job(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    via_sql = extract.sql_extract(spark, data_dir, sql.MOVEMENT_EXTRACT_SQL).collect()
+    extra, missing = diff(via_sql, extract.extract_from_dir(spark, data_dir).collect())
+    assert not extra and not missing
