@@ -151,3 +151,37 @@ def test_trend_with_hc1_matches_dense_fit(spark):
     beta, cov = _hc1(x, np.array([r[2] for r in rows[:25]]))
     assert got["g"].slope == pytest.approx(beta[1]) and got["g"].std_err == pytest.approx(math.sqrt(cov[1, 1]))
     assert got["h"].std_err is None
+
+
+def test_regression_summary_matches_dense_statistics(spark):
+    import datetime as dt
+
+    from cohortscope.operators.regression import regression_summary
+
+    rng = np.random.default_rng(21)
+    rows = []
+    for i in range(20):
+        day = dt.date(2021, 1, 1) + dt.timedelta(days=31 * i)
+        rows.append(("base", day, float(i), 0.2 * i + rng.normal()))
+        rows.append(("other", day, float(i), 1.0 - 0.1 * i + rng.normal() * 1.5))
+    df = spark.createDataFrame(rows, "cat string, date date, t double, y double")
+    fit = fit_interaction(df, "cat", "y", "t", "base", "other")
+    got = regression_summary(df, fit, "cat", "y", "t", "base", "other", ["date", "cat"]).first()
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    g = np.array([r[0] == "other" for r in ordered], float)
+    t = np.array([r[2] for r in ordered])
+    y = np.array([r[3] for r in ordered])
+    x = np.column_stack([np.ones(len(y)), g, t, t * g])
+    beta, cov = _hc1(x, y)
+    e = y - x @ beta
+    n = len(y)
+    ssr, sst = e @ e, ((y - y.mean()) ** 2).sum()
+    assert got.r_squared == pytest.approx(1 - ssr / sst)
+    assert got.log_likelihood == pytest.approx(-n / 2 * (math.log(2 * math.pi) + math.log(ssr / n) + 1))
+    assert got.durbin_watson == pytest.approx((np.diff(e) ** 2).sum() / ssr)
+    m2, m3, m4 = (e ** 2).mean(), (e ** 3).mean(), (e ** 4).mean()
+    assert got.skew == pytest.approx(m3 / m2 ** 1.5) and got.kurtosis == pytest.approx(m4 / m2 ** 2)
+    eig = np.linalg.eigvalsh(x.T @ x)
+    assert got.condition_number == pytest.approx(math.sqrt(eig.max() / eig.min()))
+    wald = beta[1:] @ np.linalg.solve(cov[1:, 1:], beta[1:]) / 3
+    assert got.f_statistic_hc1 == pytest.approx(wald, rel=1e-8)
