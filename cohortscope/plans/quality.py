@@ -26,31 +26,52 @@ def classify_movements(movements: DataFrame, directory: DataFrame) -> DataFrame:
     return movements.join(known, "cbo_2002", "left").withColumn("reason", movement_reason()).drop("__known")
 
 
+def deduplicate_records(valid: DataFrame) -> DataFrame:
+    """One row per record_id with ``copies``, the number of copies received.
+
+    One aggregate does both jobs: first(struct) keeps one whole copy and count tallies the
+    rest. Both are partial aggregates, so a record received many times collapses map-side
+    instead of gathering its copies in one task.
+    """
+    cols = [c for c in valid.columns if c != "record_id"]
+    return (valid.groupBy("record_id")
+            .agg(F.count(F.lit(1)).alias("copies"), F.first(F.struct(*cols)).alias("__row"))
+            .select("record_id", "__row.*", "copies"))
+
+
+def repeat_reports(deduplicated: DataFrame) -> DataFrame:
+    """(record_id, 'repeat') once for every copy beyond the first."""
+    return (deduplicated.where(F.col("copies") > 1)
+            .select("record_id", F.explode(F.array_repeat(F.lit("repeat"), (F.col("copies") - 1).cast("int")))
+                    .alias("reason")))
+
+
 def movement_validation(movements: DataFrame, directory: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantine, clean): reported rows with their reason, and one copy of each valid record.
 
     Invalid rows are reported once per copy. Valid rows sharing a record_id are copies; all
-    but one are reported as 'repeat'. The repeat count comes from a per-record aggregate, so
-    a record repeated many times never has its copies gathered in one place.
+    but one are reported as 'repeat'. The clean table keeps the copy count.
     """
     rows = classify_movements(movements, directory)
     bad = rows.where(F.col("reason").isNotNull()).select("record_id", "reason")
-    valid = rows.where(F.col("reason").isNull()).drop("reason")
-    repeats = (valid.groupBy("record_id").agg(F.count(F.lit(1)).alias("__k")).where(F.col("__k") > 1)
-               .select("record_id", F.explode(F.array_repeat(F.lit("repeat"), (F.col("__k") - 1).cast("int")))
-                       .alias("reason")))
-    clean = valid.dropDuplicates(["record_id"])
-    return bad.unionByName(repeats), clean
+    clean = deduplicate_records(rows.where(F.col("reason").isNull()).drop("reason"))
+    return bad.unionByName(repeat_reports(clean)), clean
 
 
 def movement_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean rows and the quarantine table; return the quarantine rows."""
+    """Write the clean rows, then the quarantine table; return the quarantine rows.
+
+    The clean table is written first and the repeat reports are read back from it, so the
+    movement table is shuffled once (for de-duplication) however the two outputs are used.
+    """
     movements, directory = load(spark, data_dir, "job_movements", "occupation_directory")
-    quarantine, clean = movement_validation(movements, directory)
+    rows = classify_movements(movements, directory)
     run = new_run_dir(spark, "movement_validation")
-    write_parquet_table(clean, run + "/clean")
-    write_parquet_table(quarantine, run + "/quarantine")
-    return spark.read.parquet(run + "/quarantine")
+    clean_path = write_parquet_table(deduplicate_records(rows.where(F.col("reason").isNull()).drop("reason")),
+                                     run + "/clean")
+    bad = rows.where(F.col("reason").isNotNull()).select("record_id", "reason")
+    quarantine = bad.unionByName(repeat_reports(spark.read.parquet(clean_path)))
+    return spark.read.parquet(write_parquet_table(quarantine, run + "/quarantine"))
 
 
 def directory_clean_labels(directory: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def test_validation_reasons_and_clean_rows(spark, movement_tables):
     got = sorted((r.record_id, r.reason) for r in quarantine.collect())
     assert got == [(1, "bad_balance"), (2, "bad_balance"), (3, "bad_month"), (4, "bad_balance"),
                    (5, "unknown_occupation"), (6, "no_occupation"), (7, "repeat")]
-    assert sorted(r.record_id for r in clean.collect()) == [7]
+    assert [(r.record_id, r.copies) for r in clean.collect()] == [(7, 2)]
 
 
 def test_incremental_store_replay_and_failure(spark, movement_tables):
