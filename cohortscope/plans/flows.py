@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from cohortscope.functions.dates import month_start, valid_month
 from cohortscope.functions.text import clean_label, strip_accents
 from cohortscope.operators.dimensions import broadcast_if_small
-from cohortscope.plans.exposure import cohorts_from_dir, group_exposure
-from cohortscope.plans.exposure import cohort_membership, task_exposure, TASK_TABLES
+from cohortscope.operators.ranking import ordinal_rank
+from cohortscope.plans.exposure import (TASK_TABLES, cohort_membership, cohorts_from_dir, group_exposure,
+                                        task_exposure)
 from cohortscope.plans.extract import movement_extract
 from cohortscope.plans.inputs import load
 from cohortscope.session import new_run_dir
@@ -153,8 +154,6 @@ SENSITIVITY_KS = (5, 10, 20)
 
 def cohort_size_bridge(groups: DataFrame, ks=SENSITIVITY_KS) -> DataFrame:
     """(k, minor_group, cat) for every cohort size k, from one ranking of the group table."""
-    from cohortscope.operators.ranking import ordinal_rank
-
     ranked = groups.select(
         "minor_group",
         ordinal_rank("pct_total", "minor_group").alias("top_10"),
