@@ -31,17 +31,20 @@ def _fit(rows: DataFrame, base: str, other: str):
 
 
 def cohort_trend_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted trends and 95% HC1 bands of the most augmented and least used cohorts."""
     rows = comparison_rows(cohort_residuals_from_dir(spark, data_dir))
     return trend_band(rows, _fit(rows, BASELINE, TREATED), "cat", "net_jobs_dS_N", "t", BASELINE, TREATED,
                       "net_jobs_dS_N").select("cat", "t", "net_jobs_dS_N", "trend", "ci_lower", "ci_upper")
 
 
 def interaction_coefficients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients, HC1 errors, z, p and intervals of the interaction regression."""
     rows = comparison_rows(cohort_residuals_from_dir(spark, data_dir))
     return coefficient_table(spark, _fit(rows, BASELINE, TREATED), TREATED)
 
 
 def slope_difference_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interaction slope and its robust p-value."""
     coefs = interaction_coefficients_job(spark, data_dir)
     term = coefs.where(F.col("term") == f"t:cat[T.{TREATED}]").select("coef", "p_value")
     found = term.select(F.col("coef").alias("slope_diff"), "p_value", F.lit(True).alias("found"))
@@ -50,6 +53,7 @@ def slope_difference_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit statistics and residual diagnostics of the interaction regression."""
     rows = comparison_rows(cohort_residuals_from_dir(spark, data_dir))
     return regression_summary(rows, _fit(rows, BASELINE, TREATED), "cat", "net_jobs_dS_N", "t", BASELINE, TREATED,
                               ["date", "cat"])
@@ -123,22 +127,27 @@ def did_series_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def did_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort series with treated, post and treated_post indicators."""
     return did_panel(did_series_from_dir(spark, data_dir))
 
 
 def did_pre_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean outcome of treated and control cohorts before treatment."""
     return did_pre_trends(did_panel_job(spark, data_dir))
 
 
 def did_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-way fixed-effects DiD effect with HC1 error."""
     return did_estimate(did_panel(did_series_from_dir(spark, data_dir).checkpoint()))
 
 
 def did_robustness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DiD effect over treated cohorts and admissible start months."""
     return did_robustness(did_series_from_dir(spark, data_dir).checkpoint())
 
 
 def did_family_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DiD effect on the unbalanced family panel."""
     return did_family_estimate(family_panel_from_dir(spark, data_dir))
 
 
@@ -181,4 +190,5 @@ def did_event_study(series: DataFrame, treated_cats=(TREATED,), start: str = DID
 
 
 def did_event_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effects per month relative to the treatment start (leads and lags)."""
     return did_event_study(did_series_from_dir(spark, data_dir).checkpoint())

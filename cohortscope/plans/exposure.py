@@ -159,6 +159,7 @@ def cohorts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """4-character minor-group code and its title."""
     (soc,) = load(spark, data_dir, "soc_structure")
     return hierarchy_lookup(soc)
 
@@ -173,10 +174,12 @@ def task_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_exposure_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The task table's three assertions as pass / fail rows."""
     return task_exposure_checks(tasks_from_dir(spark, data_dir))
 
 
 def task_exposure_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tasks, minor groups and major groups."""
     return task_exposure_counts(tasks_from_dir(spark, data_dir))
 
 
@@ -187,6 +190,7 @@ def group_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_exposure_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordinal ranks of every group on share (both ways), automation and augmentation."""
     return group_exposure_ranks(groups_from_dir(spark, data_dir))
 
 

@@ -70,10 +70,12 @@ def movement_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limited_extract_job(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
+    """At most k rows of the extract for a quick refresh."""
     return limited_extract(extract_from_dir(spark, data_dir), k)
 
 
 def decode_movements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movement with the labels of its six coded attributes."""
     movements, dictionary = load(spark, data_dir, "job_movements", "code_dictionary")
     return decode_movements(movements, dictionary)
 
@@ -91,6 +93,7 @@ def approx_distinct_occupations(movements: DataFrame, rsd: float = 0.01) -> Data
 
 
 def approx_distinct_occupations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct occupations and municipalities per month (HyperLogLog++)."""
     (movements,) = load(spark, data_dir, "job_movements")
     return approx_distinct_occupations(movements)
 

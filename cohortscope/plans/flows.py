@@ -114,6 +114,7 @@ def series_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_net_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net jobs per month and cleaned subgroup / top-group labels (written as Parquet)."""
     path = write_parquet_table(flows_from_dir(spark, data_dir), new_run_dir(spark, "monthly_net_flows"))
     return spark.read.parquet(path)
 
@@ -140,11 +141,13 @@ def cohort_time_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minor_group_time_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net jobs per month for every US minor group the crosswalk reaches."""
     (crosswalk,) = load(spark, data_dir, "occupation_crosswalk")
     return minor_group_time_series(flows_from_dir(spark, data_dir), crosswalk)
 
 
 def crosswalk_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net jobs per month that the crosswalk or the cohorts do not reach."""
     (crosswalk,) = load(spark, data_dir, "occupation_crosswalk")
     return crosswalk_coverage(flows_from_dir(spark, data_dir), crosswalk, cohorts_from_dir(spark, data_dir))
 
@@ -184,6 +187,7 @@ def cohort_exposure_sensitivity(flows: DataFrame, crosswalk: DataFrame, groups:
 
 
 def cohort_exposure_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort series for cohort sizes 5, 10 and 20."""
     (crosswalk,) = load(spark, data_dir, "occupation_crosswalk")
     groups = group_exposure(task_exposure(*load(spark, data_dir, *TASK_TABLES)))
     return cohort_exposure_sensitivity(flows_from_dir(spark, data_dir), crosswalk, groups)

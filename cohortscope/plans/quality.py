@@ -80,5 +80,6 @@ def directory_clean_labels(directory: DataFrame) -> DataFrame:
 
 
 def directory_clean_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occupation directory trimmed and de-accented, exact repeats removed."""
     (directory,) = load(spark, data_dir, "occupation_directory")
     return directory_clean_labels(directory)

@@ -90,20 +90,24 @@ def family_residuals_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_monthly_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net jobs and rows per 4-digit occupation family and month."""
     (movements,) = load(spark, data_dir, "job_movements")
     return family_monthly_panel(movements)
 
 
 def regularize_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each family series on a complete monthly grid, gaps as NULL."""
     return regularize_monthly(family_monthly_panel_job(spark, data_dir), "familia", "net_jobs")
 
 
 def interpolate_linear_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps filled on straight lines by month position."""
     return interpolate_linear(regularize_monthly_job(spark, data_dir), "familia", "net_jobs", "value").select(
         "familia", "date", "value")
 
 
 def stl_decompose_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """STL parts of every family series inside the fit window."""
     panel = family_monthly_panel_job(spark, data_dir)
     filled = fit_window_series(panel.select("familia", "date", F.col("net_jobs").cast("double").alias("net_jobs")),
                                "familia", "net_jobs", FIT_START, FIT_END)
@@ -111,22 +115,27 @@ def stl_decompose_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_seasonal_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-month seasonal factors per family."""
     return seasonal_profile(stl_decompose_job(spark, data_dir), "familia")
 
 
 def family_seasonal_adjust_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Family series minus their seasonal profile, from the adjustment start."""
     return family_chain(spark, data_dir).panel.select("familia", "date", "net_jobs", "seasonal", "net_jobs_dS")
 
 
 def linear_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept, slope and R^2 of each adjusted family series."""
     return family_chain(spark, data_dir).lines
 
 
 def detrend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residuals of each family series from its line."""
     return family_chain(spark, data_dir).panel.select("familia", "date", "t", "net_jobs_dS_dT")
 
 
 def group_zscore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detrended family series standardised per family."""
     return family_chain(spark, data_dir).panel.select("familia", "date", F.col(RESIDUAL).alias("z"))
 
 
@@ -138,22 +147,27 @@ def family_residual_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def autoregression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AR(1..12) fits per family residual series."""
     return dynamics.autoregression(family_residuals_from_dir(spark, data_dir), "familia", RESIDUAL)
 
 
 def select_ar_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest-AIC AR order per family."""
     return dynamics.select_ar_order(autoregression_job(spark, data_dir), "familia")
 
 
 def adf_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Augmented Dickey-Fuller statistic and p-value per family."""
     return dynamics.adf(family_residuals_from_dir(spark, data_dir), "familia", RESIDUAL)
 
 
 def arma_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum-likelihood ARMA(1,1) per family."""
     return dynamics.arma11(family_residuals_from_dir(spark, data_dir), "familia", RESIDUAL)
 
 
 def family_dynamics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AR order and AIC, ADF p-value and ARMA AIC per family, in one grouped pass."""
     return dynamics.dynamics_report_one_pass(family_residuals_from_dir(spark, data_dir), "familia", RESIDUAL)
 
 
@@ -181,18 +195,22 @@ def cohort_residuals_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted, detrended and standardised cohort series (read back from the series CSV)."""
     return cohort_residuals_from_dir(spark, data_dir)
 
 
 def cohort_stl_decompose_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """STL parts of each cohort series inside the fit window."""
     return cohort_chain(spark, data_dir).parts
 
 
 def cohort_seasonal_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-month seasonal factors per cohort."""
     return cohort_chain(spark, data_dir).profile
 
 
 def cohort_linear_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift line removed from each adjusted cohort series."""
     return cohort_chain(spark, data_dir).lines
 
 
@@ -205,22 +223,27 @@ def cohort_stage_series(residuals: DataFrame) -> DataFrame:
 
 
 def cohort_stage_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long table of each cohort series at every processing stage."""
     return cohort_stage_series(cohort_residuals_from_dir(spark, data_dir))
 
 
 def cohort_autoregression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AR(1..12) fits per cohort residual series."""
     return dynamics.autoregression(cohort_residuals_from_dir(spark, data_dir), "cat", RESIDUAL)
 
 
 def cohort_adf_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ADF test per cohort residual series."""
     return dynamics.adf(cohort_residuals_from_dir(spark, data_dir), "cat", RESIDUAL)
 
 
 def cohort_arma_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARMA(1,1) per cohort residual series."""
     return dynamics.arma11(cohort_residuals_from_dir(spark, data_dir), "cat", RESIDUAL)
 
 
 def cohort_dynamics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AR order and AIC, ADF p-value and ARMA AIC per cohort."""
     return dynamics.dynamics_report_one_pass(cohort_residuals_from_dir(spark, data_dir), "cat", RESIDUAL)
 
 

@@ -93,6 +93,7 @@ def run_complete(aggregate: DataFrame, out_dir: str, checkpoint_dir: str, availa
 
 
 def streaming_monthly_net_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running net jobs, rows and late rows per month and occupation over the declaration stream."""
     run = new_run_dir(spark, "streaming_monthly_net_flows")
     run_complete(monthly_occupation_flows(read_stream(spark, data_dir, "job_movements")),
                  run + "/result", run + "/checkpoint")
@@ -100,6 +101,7 @@ def streaming_monthly_net_flows_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def streaming_cohort_time_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship series kept current over the declaration stream."""
     directory, dictionary, crosswalk = load(spark, data_dir, "occupation_directory", "code_dictionary",
                                             "occupation_crosswalk")
     cohorts = cohorts_from_dir(spark, data_dir)
