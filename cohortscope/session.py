@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
+# Local work folders made for sessions that name no shared folder, by application id.
+_LOCAL_WORK_DIRS: dict[str, str] = {}
+
 
 def local_session(cores: int = 8, app: str = "cohortscope") -> SparkSession:
     """A local session configured like a small cluster: AQE on, UI off, UTC clock."""
@@ -35,12 +38,16 @@ def work_dir(spark: SparkSession) -> str:
     On a cluster this is the folder named by ``spark.checkpoint.dir``. Only when the
     session names none (a local run or a test) is a fresh local folder made and set.
     """
-    configured = spark.conf.get(WORK_DIR_CONF, None)
+    configured = spark.conf.get(WORK_DIR_CONF, None) or _LOCAL_WORK_DIRS.get(spark.sparkContext.applicationId)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="cohortscope-")
-    spark.conf.set(WORK_DIR_CONF, local)
+    _LOCAL_WORK_DIRS[spark.sparkContext.applicationId] = local
+    try:
+        spark.conf.set(WORK_DIR_CONF, local)
+    except Exception:
+        pass  # some deployments refuse runtime changes to core settings; the folder is remembered above
     spark.sparkContext.setCheckpointDir(local)
     return local
 
