@@ -7,4 +7,11 @@ Every step is a DataFrame -> DataFrame function; per-series numerical fits run i
 grouped Pandas UDFs so any number of series is fitted in parallel.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python workers may lack this package on their path: they get its functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["schemas", "session"]

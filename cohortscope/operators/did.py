@@ -19,16 +19,11 @@ from pyspark.sql import types as T
 
 from cohortscope.functions.stats import Z_95, two_sided_p
 
-# Largest number of distinct periods whose normal equations are solved on the driver.
-MAX_PERIODS = 5000
-
 RESULT_COLUMNS = ["effect", "std_err", "z", "p_value", "ci_lower", "ci_upper", "n", "n_units", "n_periods"]
 
 
 def _period_index(panel: DataFrame, period: str) -> tuple[DataFrame, int]:
-    periods = sorted(r[0] for r in panel.select(period).distinct().limit(MAX_PERIODS + 1).collect())
-    if len(periods) > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} periods; aggregate the panel to coarser periods first")
+    periods = sorted(r[0] for r in panel.select(period).distinct().collect())
     spark = panel.sparkSession
     schema = T.StructType([T.StructField(period, panel.schema[period].dataType),
                            T.StructField("__p", T.IntegerType())])
@@ -65,9 +60,10 @@ def _period_matrix(cells: DataFrame, unit: str, n_periods: int) -> np.ndarray:
 
     schema = "i int, j int, v double"
     parts = (cells.repartition(unit).sortWithinPartitions(unit).mapInPandas(partial, schema)
-             .groupBy("i", "j").agg(F.sum("v").alias("v")))
+             .groupBy("i", "j").agg(F.sum("v").alias("v"))
+             .groupBy("i").agg(F.collect_list("j").alias("j"), F.collect_list("v").alias("v")))
     m = np.zeros((size, size))
-    for r in parts.collect():
+    for r in parts.toLocalIterator():  # one row a period
         m[r.i, r.j] = r.v
     return m
 

@@ -1,7 +1,7 @@
 """Joins of fact rows to small dimension tables: directory labels and dictionary decoding.
 
-Dimensions are broadcast only after their row count is checked against a bound; past the
-bound the join falls back to a shuffle join (and AQE may still convert it at run time).
+The joins carry no hints: Spark broadcasts a dimension when its size in bytes allows it and
+shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 DIRECTORY_LABELS = [
     "descricao", "descricao_familia", "descricao_subgrupo",
     "descricao_subgrupo_principal", "descricao_grande_grupo",
@@ -19,21 +16,6 @@ DIRECTORY_LABELS = [
 MOVEMENT_TABLE_ID = "microdados_movimentacao"
 
 
-def has_at_most(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when the table has at most ``max_rows`` rows; the count stops at max_rows + 1."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
-    """Hint a broadcast when the dimension has at most ``max_rows`` rows (a bounded count).
-
-    ``small`` passes a check already made on a table this one is a subset of.
-    """
-    if small is None:
-        small = has_at_most(dim, max_rows)
-    return F.broadcast(dim) if small else dim
-
-
 def directory_label_sets(directory: DataFrame, prefix: str = "cbo_2002_") -> DataFrame:
     """Distinct (code, five labels) rows; a code with two label sets keeps both."""
     cols = [F.col("cbo_2002")] + [F.col(c).alias(prefix + c) for c in DIRECTORY_LABELS]
@@ -42,7 +24,7 @@ def directory_label_sets(directory: DataFrame, prefix: str = "cbo_2002_") -> Dat
 
 def join_directory_labels(facts: DataFrame, directory: DataFrame, prefix: str = "cbo_2002_") -> DataFrame:
     """Left-join the five directory labels on equal cbo_2002 (NULL or unknown code: NULL labels)."""
-    labels = broadcast_if_small(directory_label_sets(directory, prefix))
+    labels = directory_label_sets(directory, prefix)
     return facts.join(labels, on="cbo_2002", how="left")
 
 
@@ -54,15 +36,14 @@ def dictionary_for(dictionary: DataFrame, column: str, table_id: str = MOVEMENT_
 
 
 def decode_column(facts: DataFrame, dictionary: DataFrame, column: str, label_col: str | None = None,
-                  code: F.Column | None = None, table_id: str = MOVEMENT_TABLE_ID,
-                  small: bool | None = None) -> DataFrame:
+                  code: F.Column | None = None, table_id: str = MOVEMENT_TABLE_ID) -> DataFrame:
     """Add the dictionary label of ``column`` as ``label_col`` (default: replace the column).
 
     Unknown codes give NULL; a code listed k times gives k rows. ``code`` overrides the
     expression matched against the dictionary keys (e.g. an integer rendered as text).
     """
     label_col = label_col or column
-    codes = broadcast_if_small(dictionary_for(dictionary, column, table_id), small=small)
+    codes = dictionary_for(dictionary, column, table_id)
     key = code if code is not None else F.col(column)
     joined = facts.join(codes, key == F.col("__code"), "left").drop("__code")
     if label_col == column:
@@ -72,11 +53,7 @@ def decode_column(facts: DataFrame, dictionary: DataFrame, column: str, label_co
 
 def decode_columns(facts: DataFrame, dictionary: DataFrame, columns: list[str],
                    table_id: str = MOVEMENT_TABLE_ID) -> DataFrame:
-    """Replace each coded column by its label, one broadcast left join per column.
-
-    The whole dictionary is size-checked once; each column's codes are a subset of it.
-    """
-    small = has_at_most(dictionary)
+    """Replace each coded column by its label, one left join per column."""
     for c in columns:
-        facts = decode_column(facts, dictionary, c, table_id=table_id, small=small)
+        facts = decode_column(facts, dictionary, c, table_id=table_id)
     return facts

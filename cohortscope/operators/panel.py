@@ -100,8 +100,13 @@ def detrend(df: DataFrame, lines: DataFrame, key: str, y: str, out: str, x: str
             .withColumn(out, F.col(y) - (F.col("__a") + F.col("__b") * F.col(x))).drop("__a", "__b"))
 
 
-def zscore(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """(value - series mean) / series sample deviation; NULL for a constant or one-value series."""
+def zscore(df: DataFrame, key: str, value: str, out: str, source: str | None = None) -> DataFrame:
+    """(value - series mean) / series sample deviation; NULL for a constant or one-value series.
+
+    ``source`` names the column that ``value`` was computed from: a deviation below 1e-12 of its largest
+    size is rounding noise and counts as none.
+    """
     w = Window.partitionBy(key)
     sd = F.stddev_samp(value).over(w)
-    return df.withColumn(out, F.when(sd > 0, (F.col(value) - F.avg(value).over(w)) / sd))
+    noise = F.max(F.abs(F.col(source or value))).over(w) * 1e-12
+    return df.withColumn(out, F.when(sd > noise, (F.col(value) - F.avg(value).over(w)) / sd))

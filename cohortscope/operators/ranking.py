@@ -6,22 +6,18 @@ the rows were partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 
-def top_k_flag(groups: DataFrame, key: str, metric: str, k: int, flag: str, descending: bool = True) -> DataFrame:
-    """Add ``flag`` = 1 for the k groups with the highest (or lowest) non-null metric, else 0.
+def top_k_flag(metric: str, key: str, k: int, descending: bool = True) -> F.Column:
+    """1 for the k groups with the highest (or lowest) non-null metric, else 0.
 
-    The top k are found with a distributed ordered limit (each partition keeps its own k,
-    then the partial lists are merged), so no task ever sorts all groups; the k winning keys
-    are broadcast back.
+    It ranks all rows, like ``ordinal_rank``; several flags of one table share one pass over it.
     """
-    order = F.desc(metric) if descending else F.asc(metric)
-    winners = (groups.where(F.col(metric).isNotNull()).orderBy(order, F.asc(key)).limit(k)
-               .select(F.col(key).alias("__k"), F.lit(1).alias("__flag")))
-    return (groups.join(F.broadcast(winners), F.col(key).eqNullSafe(F.col("__k")), "left")
-            .drop("__k").withColumn(flag, F.coalesce(F.col("__flag"), F.lit(0)).cast("int")).drop("__flag"))
+    order = F.desc_nulls_last(metric) if descending else F.asc_nulls_last(metric)
+    rank = F.row_number().over(Window.orderBy(order, F.asc(key)))
+    return (F.col(metric).isNotNull() & (rank <= k)).cast("int")
 
 
 def ordinal_rank(metric: str, key: str, descending: bool = True) -> F.Column:

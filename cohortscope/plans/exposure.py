@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.text import code_prefix, normalize_key
-from cohortscope.operators.dimensions import broadcast_if_small
 from cohortscope.operators.ranking import ordinal_rank, top_k_flag
 from cohortscope.plans.inputs import load
 from cohortscope.schemas import COHORT_MEMBERSHIP
@@ -58,10 +57,10 @@ def task_exposure(statements: DataFrame, soc: DataFrame, usage: DataFrame, modes
         "title",
         normalize_key("task").alias("task"),
     )
-    joined = (tasks.join(broadcast_if_small(hierarchy_lookup(soc)), "minor_group", "left")
-              .join(broadcast_if_small(usage.select("task_name", "pct")), F.col("task") == F.col("task_name"), "inner")
+    joined = (tasks.join(hierarchy_lookup(soc), "minor_group", "left")
+              .join(usage.select("task_name", "pct"), F.col("task") == F.col("task_name"), "inner")
               .drop("task_name")
-              .join(broadcast_if_small(modes.select("task_name", *aug_modes, *aut_modes)),
+              .join(modes.select("task_name", *aug_modes, *aut_modes),
                     F.col("task") == F.col("task_name"), "left")
               .drop("task_name"))
     owners = joined.groupBy("task").agg(F.count_distinct("title").alias("n_occ"))
@@ -119,12 +118,12 @@ def group_totals(tasks: DataFrame) -> DataFrame:
 
 def group_exposure(tasks: DataFrame, k: int = 10) -> DataFrame:
     """Group totals with the four top / bottom k flags (ties to the smaller group code)."""
-    g = group_totals(tasks)
-    g = top_k_flag(g, "minor_group", "pct_total", k, "top_10")
-    g = top_k_flag(g, "minor_group", "pct_total", k, "bottom_10", descending=False)
-    g = top_k_flag(g, "minor_group", "aut", k, "top_10_aut")
-    g = top_k_flag(g, "minor_group", "aug", k, "top_10_aug")
-    return g.select(*GROUP_COLUMNS)
+    return group_totals(tasks).withColumns({
+        "top_10": top_k_flag("pct_total", "minor_group", k),
+        "bottom_10": top_k_flag("pct_total", "minor_group", k, descending=False),
+        "top_10_aut": top_k_flag("aut", "minor_group", k),
+        "top_10_aug": top_k_flag("aug", "minor_group", k),
+    }).select(*GROUP_COLUMNS)
 
 
 def group_exposure_ranks(groups: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.operators.dimensions import (DIRECTORY_LABELS, decode_column, decode_columns, has_at_most,
+from cohortscope.operators.dimensions import (DIRECTORY_LABELS, decode_column, decode_columns,
                                               join_directory_labels)
 from cohortscope.plans.inputs import load
 from cohortscope.session import new_run_dir
@@ -48,11 +48,10 @@ def decode_movements(movements: DataFrame, dictionary: DataFrame) -> DataFrame:
     out = movements.select("record_id", "ano", "mes", "cbo_2002", "saldo_movimentacao", "declared_at",
                            "categoria", "grau_instrucao", "sexo", "tipo_estabelecimento",
                            "tipo_movimentacao", "indicador_fora_prazo")
-    small = has_at_most(dictionary)
     for c in ["categoria", "grau_instrucao", "sexo", "tipo_estabelecimento", "tipo_movimentacao"]:
-        out = decode_column(out, dictionary, c, label_col=c + "_label", small=small)
+        out = decode_column(out, dictionary, c, label_col=c + "_label")
     out = decode_column(out, dictionary, "indicador_fora_prazo", label_col="indicador_fora_prazo_label",
-                        code=F.col("indicador_fora_prazo").cast("string"), small=small)
+                        code=F.col("indicador_fora_prazo").cast("string"))
     return out.select("record_id", "ano", "mes", "cbo_2002", "saldo_movimentacao", "declared_at",
                       "categoria_label", "grau_instrucao_label", "sexo_label", "tipo_estabelecimento_label",
                       "tipo_movimentacao_label", "indicador_fora_prazo_label")

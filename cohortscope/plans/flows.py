@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import month_start, valid_month
 from cohortscope.functions.text import clean_label, strip_accents
-from cohortscope.operators.dimensions import broadcast_if_small
 from cohortscope.operators.ranking import ordinal_rank
 from cohortscope.plans.exposure import (TASK_TABLES, cohort_membership, cohorts_from_dir, group_exposure,
                                         task_exposure)
@@ -42,11 +41,11 @@ def monthly_net_flows(extract: DataFrame, directory: DataFrame) -> DataFrame:
     flows = (extract.where(F.col(SP).isNotNull())
              .groupBy("ano", "mes", SP, GG)
              .agg(F.coalesce(F.sum("saldo_movimentacao"), F.lit(0)).alias("net_jobs")))
-    clean = broadcast_if_small(label_cleaning_map(directory)).persist()
+    clean = label_cleaning_map(directory)
     sp = clean.select(F.col("raw").alias("__sp"), F.col("clean").alias("cbo_subgroup"))
     gg = clean.select(F.col("raw").alias("__gg"), F.col("clean").alias("cbo_group"))
-    return (flows.join(F.broadcast(sp), F.col(SP) == F.col("__sp"), "left")
-            .join(F.broadcast(gg), F.col(GG) == F.col("__gg"), "left")
+    return (flows.join(sp, F.col(SP) == F.col("__sp"), "left")
+            .join(gg, F.col(GG) == F.col("__gg"), "left")
             .select(F.col("ano").alias("year"), F.col("mes").alias("month"), "cbo_subgroup", "cbo_group",
                     F.col("net_jobs").cast("long").alias("net_jobs")))
 
@@ -66,17 +65,17 @@ def _monthly_label_flows(flows: DataFrame) -> DataFrame:
 def cohort_time_series(flows: DataFrame, crosswalk: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Net jobs per month and cohort; a flow counts once per crosswalk match and cohort."""
     bridge = (crosswalk_keys(crosswalk)
-              .join(F.broadcast(cohorts.select(F.col("minor_group").alias("onet_code"), "cat")), "onet_code")
+              .join(cohorts.select(F.col("minor_group").alias("onet_code"), "cat"), "onet_code")
               .select("__label", "cat"))
     return (_monthly_label_flows(flows)
-            .join(broadcast_if_small(bridge), F.col("cbo_subgroup") == F.col("__label"))
+            .join(bridge, F.col("cbo_subgroup") == F.col("__label"))
             .groupBy("date", "cat").agg(F.sum("net_jobs").cast("long").alias("net_jobs")))
 
 
 def minor_group_time_series(flows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Net jobs per month for every minor group the crosswalk reaches."""
     return (_monthly_label_flows(flows)
-            .join(broadcast_if_small(crosswalk_keys(crosswalk)), F.col("cbo_subgroup") == F.col("__label"))
+            .join(crosswalk_keys(crosswalk), F.col("cbo_subgroup") == F.col("__label"))
             .groupBy("date", F.col("onet_code").alias("minor_group"))
             .agg(F.sum("net_jobs").cast("long").alias("net_jobs"),
                  F.count_distinct("cbo_subgroup").cast("long").alias("n_labels")))
@@ -85,11 +84,11 @@ def minor_group_time_series(flows: DataFrame, crosswalk: DataFrame) -> DataFrame
 def crosswalk_coverage(flows: DataFrame, crosswalk: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Per month: all net jobs, those no crosswalk label matches, and those matched but reaching no cohort."""
     reach = (crosswalk_keys(crosswalk)
-             .join(F.broadcast(cohorts.select(F.col("minor_group").alias("onet_code")).distinct()
-                               .withColumn("__hit", F.lit(True))), "onet_code", "left")
+             .join(cohorts.select(F.col("minor_group").alias("onet_code")).distinct()
+                               .withColumn("__hit", F.lit(True)), "onet_code", "left")
              .groupBy("__label").agg(F.max(F.coalesce("__hit", F.lit(False))).alias("__reached")))
     rows = (flows.where(valid_month("year", "month"))
-            .join(broadcast_if_small(reach), F.col("cbo_subgroup") == F.col("__label"), "left"))
+            .join(reach, F.col("cbo_subgroup") == F.col("__label"), "left"))
     unmatched = F.col("__label").isNull()
     no_cohort = F.col("__label").isNotNull() & ~F.col("__reached")
     zero = F.lit(0).cast("long")
@@ -178,11 +177,11 @@ def cohort_exposure_sensitivity(flows: DataFrame, crosswalk: DataFrame, groups:
     the flagship series.
     """
     bridge = (crosswalk_keys(crosswalk)
-              .join(F.broadcast(cohort_size_bridge(groups, ks).withColumnRenamed("minor_group", "onet_code")),
+              .join(cohort_size_bridge(groups, ks).withColumnRenamed("minor_group", "onet_code"),
                     "onet_code")
               .select("__label", "k", "cat"))
     return (_monthly_label_flows(flows)
-            .join(broadcast_if_small(bridge), F.col("cbo_subgroup") == F.col("__label"))
+            .join(bridge, F.col("cbo_subgroup") == F.col("__label"))
             .groupBy("k", "date", "cat").agg(F.sum("net_jobs").cast("long").alias("net_jobs")))
 
 

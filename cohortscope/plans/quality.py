@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.text import clean_label
-from cohortscope.operators.dimensions import broadcast_if_small
 from cohortscope.plans.inputs import load
 from cohortscope.session import new_run_dir
 from cohortscope.sources import write_parquet_table
@@ -22,7 +21,7 @@ def movement_reason() -> F.Column:
 
 def classify_movements(movements: DataFrame, directory: DataFrame) -> DataFrame:
     """Movements with ``reason``: the first rule broken, or NULL for a valid row."""
-    known = broadcast_if_small(directory.select("cbo_2002").distinct().withColumn("__known", F.lit(True)))
+    known = directory.select("cbo_2002").distinct().withColumn("__known", F.lit(True))
     return movements.join(known, "cbo_2002", "left").withColumn("reason", movement_reason()).drop("__known")
 
 

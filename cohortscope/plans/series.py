@@ -59,7 +59,7 @@ def residual_chain(panel: DataFrame, key: str, value: str = "net_jobs", fit_star
     adjusted = add_elapsed_months(adjusted, where=origin)
     lines = linear_trend(adjusted, key, "net_jobs_dS")
     out = detrend(adjusted, lines, key, "net_jobs_dS", "net_jobs_dS_dT")
-    out = zscore(out, key, "net_jobs_dS_dT", RESIDUAL)
+    out = zscore(out, key, "net_jobs_dS_dT", RESIDUAL, source="net_jobs_dS")
     return Residuals(parts, profile, lines, out)
 
 

@@ -42,6 +42,8 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {WORK_DIR_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="cohortscope-")
     _LOCAL_WORK_DIRS[spark.sparkContext.applicationId] = local
     try:

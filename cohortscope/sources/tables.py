@@ -7,24 +7,19 @@ with a header and read back with a schema; infinities and NULLs survive the roun
 
 from __future__ import annotations
 
-import glob
-import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscope.schemas import INPUT_TABLES
 
-# Spark spells infinities "Infinity" when writing; reading accepts both spellings below.
 _CSV_READ = {
     "header": "true",
     "escape": '"',
     "nullValue": "",
     "emptyValue": "",
-    "nanValue": "NaN",
-    "positiveInf": "Infinity",
-    "negativeInf": "-Infinity",
     "mode": "FAILFAST",
 }
 _CSV_WRITE = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": '""'}
@@ -76,10 +71,16 @@ def write_csv_file(df: DataFrame, path: str) -> str:
     construction (cohorts, cohort series), never for fact tables.
     """
     df.coalesce(1).write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
-    parts = sorted(glob.glob(os.path.join(path.replace("file:", ""), "part-*.csv")))
-    return parts[0] if parts else path
+    files = df.sparkSession.read.text(path).inputFiles()
+    return files[0] if files else path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV with a header by declared schema, keeping infinities, NULLs and accents."""
-    return spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    """Read CSV with a header by declared schema, keeping infinities, NULLs and accents.
+
+    Numbers are cast from text, which accepts ``inf`` and ``Infinity`` alike; other text fails.
+    """
+    numbers = {f.name for f in schema if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in numbers else f for f in schema])
+    rows = spark.read.schema(text).options(**_CSV_READ).csv(path)
+    return rows.select(*(F.col(f.name).cast(f.dataType) if f.name in numbers else F.col(f.name) for f in schema))

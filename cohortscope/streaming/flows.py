@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import month_start, valid_month
-from cohortscope.operators.dimensions import broadcast_if_small, dictionary_for, directory_label_sets, has_at_most
+from cohortscope.operators.dimensions import dictionary_for, directory_label_sets
 from cohortscope.plans.exposure import cohorts_from_dir
 from cohortscope.plans.extract import CODED
 from cohortscope.plans.flows import crosswalk_keys, label_cleaning_map
@@ -43,9 +43,9 @@ def cohort_bridge(directory: DataFrame, crosswalk: DataFrame, cohorts: DataFrame
     """
     sets = directory_label_sets(directory, prefix="").where(F.col(SP).isNotNull())
     clean = label_cleaning_map(directory)
-    return (sets.join(F.broadcast(clean), F.col(SP) == F.col("raw"))
-            .join(F.broadcast(crosswalk_keys(crosswalk)), F.col("clean") == F.col("__label"))
-            .join(F.broadcast(cohorts.select(F.col("minor_group").alias("onet_code"), "cat")), "onet_code")
+    return (sets.join(clean, F.col(SP) == F.col("raw"))
+            .join(crosswalk_keys(crosswalk), F.col("clean") == F.col("__label"))
+            .join(cohorts.select(F.col("minor_group").alias("onet_code"), "cat"), "onet_code")
             .groupBy("cbo_2002", "cat").agg(F.count(F.lit(1)).alias("mult")))
 
 
@@ -57,12 +57,11 @@ def cohort_series_updates(movements: DataFrame, directory: DataFrame, dictionary
     gives the same sums as aggregating first and joining after, which a stream cannot do.
     """
     rows = (movements.where(valid_month("ano", "mes"))
-            .join(broadcast_if_small(cohort_bridge(directory, crosswalk, cohorts)), "cbo_2002"))
+            .join(cohort_bridge(directory, crosswalk, cohorts), "cbo_2002"))
     weight = F.col("mult")
-    small = has_at_most(dictionary)
     for c in CODED:
         counts = dictionary_for(dictionary, c).groupBy("__code").agg(F.count(F.lit(1)).alias(f"__k_{c}"))
-        rows = rows.join(broadcast_if_small(counts, small=small), F.col(c) == F.col("__code"), "left").drop("__code")
+        rows = rows.join(counts, F.col(c) == F.col("__code"), "left").drop("__code")
         weight = weight * F.coalesce(F.col(f"__k_{c}"), F.lit(1))
     return (rows.groupBy(month_start("ano", "mes").alias("date"), "cat")
             .agg(F.coalesce(F.sum(F.col("saldo_movimentacao") * weight), F.lit(0)).cast("long").alias("net_jobs")))

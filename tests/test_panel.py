@@ -87,3 +87,14 @@ def test_zscore_invariant_to_shift_and_positive_scale(spark):
     z1 = [r.z for r in zscore(spark.createDataFrame(rows, "k string, v double"), "k", "v", "z").collect()]
     z2 = [r.z for r in zscore(spark.createDataFrame(moved, "k string, v double"), "k", "v", "z").collect()]
     assert sorted(z1) == pytest.approx(sorted(z2))
+
+
+def test_series_on_their_line_have_no_scores(spark):
+    from cohortscope.operators.panel import detrend, linear_trend
+    rows = []
+    for i, (slope, scale) in enumerate([(0.1, 1.0), (-3.7, 1e6), (1 / 3, 1e-6), (0.0, 5.0)]):
+        rows += [(f"line{i}", t, scale * (0.3 + slope * t)) for t in (1, 2, 3)] + [(f"two{i}", t, scale * (0.3 + slope * t)) for t in (4, 9)]
+        rows += [(f"bent{i}", t, scale * (0.3 + slope * t + 1e-6 * (t == 2))) for t in (1, 2, 3)]
+    df = spark.createDataFrame(rows, "k string, t int, v double")
+    out = zscore(detrend(df, linear_trend(df, "k", "v"), "k", "v", "r"), "k", "r", "z", source="v").collect()
+    assert all((r.z is None) != r.k.startswith("bent") for r in out)

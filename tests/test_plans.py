@@ -40,3 +40,9 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many and one
+
+
+def test_group_flags_read_each_input_twice_at_most(spark, data_root):
+    from cohortscope.plans.exposure import groups_from_dir
+    plan = groups_from_dir(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 8

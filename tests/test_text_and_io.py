@@ -2,6 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
 from cohortscope.functions.dates import month_start, parse_date_lenient
 from cohortscope.functions.stats import normal_cdf
 from cohortscope.functions.text import clean_label, normalize_key, strip_accents, trim_unicode
@@ -47,3 +48,9 @@ def test_csv_round_trip_keeps_infinity_null_and_accents(spark):
     path = write_csv_file(df, new_run_dir(spark, "csv_test"))
     back = read_csv(spark, path, COHORT_MEMBERSHIP).collect()
     assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
+def test_csv_reads_both_spellings_of_infinity(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,b\ninf,1\n-inf,2\nInfinity,3\n,4\n2.5,5\n")
+    rows = read_csv(spark, str(tmp_path / "t.csv"), T.StructType().add("a", "double").add("b", "integer")).collect()
+    assert [r.a for r in sorted(rows, key=lambda r: r.b)] == [float("inf"), float("-inf"), float("inf"), None, 2.5]
