@@ -69,9 +69,13 @@ def _period_matrix(cells: DataFrame, unit: str, n_periods: int) -> np.ndarray:
 
 
 def twfe_effects(panel: DataFrame, unit: str, period: str, y: str, treatment: str,
-                 scenario_cols: list[str] | None = None) -> DataFrame:
+                 scenario_cols: list[str] | None = None, clustered: bool = False) -> DataFrame:
     """Effect of ``treatment`` per scenario with HC1 error (scale n / (n - units - periods)).
 
+    ``clustered`` lets errors correlate within a unit: scores are summed by unit before they are squared, the
+    scale is units / (units - 1) * (n - 1) / (n - units - periods), and without degrees of freedom the effect
+    is NULL.
+
     ``panel`` holds one row per scenario, unit and period; the unit-period cells must be the
     same in every scenario (scenarios differ only in the treatment column).
     """
@@ -118,12 +122,16 @@ def twfe_effects(panel: DataFrame, unit: str, period: str, y: str, treatment: st
     identified = F.col("__sxx") > F.lit(1e-9) * F.greatest(F.col("__sx0"), F.lit(1e-12))
     first = first.withColumn("effect", F.when(identified, F.col("__sxy") / F.col("__sxx")))
     joined = resid.join(F.broadcast(first.select(*keys, "effect")), keys)
-    meat = joined.groupBy(*keys).agg(
-        F.sum((F.col("__xt") * (F.col("__yt") - F.col("effect") * F.col("__xt"))) ** 2).alias("__meat"))
+    score = F.col("__xt") * (F.col("__yt") - F.col("effect") * F.col("__xt"))
+    scores = joined.groupBy(*keys, unit).agg(F.sum(score).alias("__s")) if clustered else joined.withColumn("__s", score)
+    meat = scores.groupBy(*keys).agg(F.sum(F.col("__s") ** 2).alias("__meat"))
     out = first.join(meat, keys)
     dof = F.col("n") - F.col("n_units") - F.col("n_periods")
-    se = F.when(F.col("effect").isNotNull() & (dof > 0),
-                F.sqrt(F.col("n") / dof * F.col("__meat")) / F.col("__sxx"))
+    scale = F.col("n") / dof
+    if clustered:
+        out = out.withColumn("effect", F.when(dof > 0, F.col("effect")))
+        scale = F.col("n_units") / (F.col("n_units") - 1) * (F.col("n") - 1) / dof
+    se = F.when(F.col("effect").isNotNull() & (dof > 0), F.sqrt(scale * F.col("__meat")) / F.col("__sxx"))
     z = F.when(se > 0, F.col("effect") / se)
     keep = [] if single else keys
     return out.select(*keep, "effect", se.alias("std_err"), z.alias("z"), two_sided_p(z).alias("p_value"),

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscope.operators.did import RESULT_COLUMNS, twfe_effects
 from cohortscope.operators.panel import zscore
-from cohortscope.operators.regression import coefficient_table, fit_interaction, regression_summary, trend_band
-from cohortscope.plans.series import cohort_residuals_from_dir, cohort_series_csv, family_panel_from_dir
+from cohortscope.operators.regression import (all_levels_regression, coefficient_table, fit_interaction, regression_summary,
+                                              trend_band)
+from cohortscope.plans.exposure import groups_from_dir
+from cohortscope.plans.flows import SENSITIVITY_KS, cohort_exposure_sensitivity_job, minor_group_time_series_job
+from cohortscope.plans.series import (cohort_residuals_from_dir, cohort_series_csv, family_panel_from_dir, residual_chain,
+                                       residual_series)
+from cohortscope.session import work_dir
 
 TREATED = "top_10_aug"
 BASELINE = "bottom_10"
@@ -32,7 +38,11 @@ def _fit(rows: DataFrame, base: str, other: str):
 
 def cohort_trend_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted trends and 95% HC1 bands of the most augmented and least used cohorts."""
-    rows = comparison_rows(cohort_residuals_from_dir(spark, data_dir))
+    return _trend_comparison(cohort_residuals_from_dir(spark, data_dir))
+
+
+def _trend_comparison(residuals: DataFrame) -> DataFrame:
+    rows = comparison_rows(residuals)
     return trend_band(rows, _fit(rows, BASELINE, TREATED), "cat", "net_jobs_dS_N", "t", BASELINE, TREATED,
                       "net_jobs_dS_N").select("cat", "t", "net_jobs_dS_N", "trend", "ci_lower", "ci_upper")
 
@@ -59,6 +69,33 @@ def regression_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
                               ["date", "cat"])
 
 
+def cohort_trend_comparison_by_k_job(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = SENSITIVITY_KS) -> DataFrame:
+    """The robust trend comparison repeated for each cohort size, to show whether the finding depends on it.
+
+    The series of all sizes come from one pass over the movements; each size is then fitted on its own.
+    """
+    work_dir(spark)
+    series = cohort_exposure_sensitivity_job(spark, data_dir, ks).checkpoint()
+    found = []
+    for k in ks:
+        chain = residual_chain(series.where(F.col("k") == k).drop("k"), "cat", t_origin_needs_value=False)
+        band = _trend_comparison(residual_series(chain).checkpoint())
+        found.append(band.select(F.lit(k).cast("int").alias("k"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def all_cohort_trend_regression(residuals: DataFrame) -> DataFrame:
+    """Whether the trends of all cohorts differ; cohorts of under three values or without spread are left out."""
+    rows = zscore(residuals.where(F.col("net_jobs_dS").isNotNull()), "cat", "net_jobs_dS", "y")
+    rows = rows.withColumn("__n", F.count("*").over(Window.partitionBy("cat"))).where("__n >= 3 and y is not null")
+    return all_levels_regression(rows, "cat", "y", "t")
+
+
+def all_cohort_trend_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interaction regression over every cohort, with its F and omnibus tests."""
+    return all_cohort_trend_regression(cohort_residuals_from_dir(spark, data_dir))
+
+
 # ---------------------------------------------------------------- difference-in-differences
 
 def did_panel(series: DataFrame, treated_cats=(TREATED,), start: str = DID_START) -> DataFrame:
@@ -151,6 +188,25 @@ def did_family_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return did_family_estimate(family_panel_from_dir(spark, data_dir))
 
 
+def did_exposure_intensity(series: DataFrame, groups: DataFrame, start: str = DID_START) -> DataFrame:
+    """Whether net jobs changed more after ``start`` in groups with more AI usage, augmentation or automation.
+
+    One regression per measure over all groups, the group's value taking the place of a treated flag; errors
+    are clustered by group.
+    """
+    measures = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("x")) for c in ("pct_total", "aug", "aut")]))
+    values = groups.select("minor_group", measures.alias("m")).select("minor_group", "m.*")
+    after = (F.col("date") >= F.lit(start).cast("date")).cast("int")
+    panel = series.join(values, "minor_group").select("measure", "minor_group", "date", "net_jobs", (F.col("x") * after).alias("dose"))
+    return twfe_effects(panel, "minor_group", "date", "net_jobs", "dose", ["measure"], clustered=True)
+
+
+def did_exposure_intensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect of each exposure measure over every US minor group."""
+    work_dir(spark)
+    return did_exposure_intensity(minor_group_time_series_job(spark, data_dir).checkpoint(), groups_from_dir(spark, data_dir).checkpoint())
+
+
 EVENT_WINDOW = (-6, 6)
 
 

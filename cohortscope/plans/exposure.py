@@ -17,7 +17,8 @@ from cohortscope.operators.ranking import ordinal_rank, top_k_flag
 from cohortscope.plans.inputs import load
 from cohortscope.schemas import COHORT_MEMBERSHIP
 from cohortscope.session import new_run_dir
-from cohortscope.sources import read_csv, write_csv_file, write_parquet_table
+from cohortscope.sources import read_csv, write_csv_file
+from cohortscope.sources.published import publish
 
 _log = logging.getLogger(__name__)
 
@@ -183,9 +184,8 @@ def task_exposure_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group table written as a new Parquet version; returns the written table."""
-    path = write_parquet_table(groups_from_dir(spark, data_dir), new_run_dir(spark, "group_exposure"))
-    return spark.read.parquet(path)
+    """The group table, published as ``group_exposure`` in place of the one before."""
+    return publish(groups_from_dir(spark, data_dir), "group_exposure")
 
 
 def group_exposure_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cohortscope.operators.dimensions import (DIRECTORY_LABELS, decode_column, decode_columns,
                                               join_directory_labels)
 from cohortscope.plans.inputs import load
-from cohortscope.session import new_run_dir
-from cohortscope.sources import read_table, write_parquet_table
+from cohortscope.sources import read_table
+from cohortscope.sources.published import publish
 
 GROUP_KEYS = ["ano", "mes", "cbo_2002", "categoria", "grau_instrucao", "tipo_estabelecimento", "tipo_movimentacao"]
 CODED = ["categoria", "grau_instrucao", "tipo_estabelecimento", "tipo_movimentacao"]
@@ -63,9 +63,8 @@ def extract_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movement_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the extract, write it as a new Parquet version and return the written table."""
-    path = write_parquet_table(extract_from_dir(spark, data_dir), new_run_dir(spark, "movement_extract"))
-    return spark.read.parquet(path)
+    """Build the extract and publish it as ``movement_extract``, replacing the one before."""
+    return publish(extract_from_dir(spark, data_dir), "movement_extract")
 
 
 def limited_extract_job(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import month_start, valid_month
 from cohortscope.functions.text import clean_label, strip_accents
+from cohortscope.operators.dimensions import dictionary_for, directory_label_sets
 from cohortscope.operators.ranking import ordinal_rank
 from cohortscope.plans.exposure import (TASK_TABLES, cohort_membership, cohorts_from_dir, group_exposure,
                                         task_exposure)
-from cohortscope.plans.extract import movement_extract
+from cohortscope.plans.extract import CODED, movement_extract
 from cohortscope.plans.inputs import load
 from cohortscope.session import new_run_dir
-from cohortscope.sources import write_csv_file, write_parquet_table
+from cohortscope.sources import write_csv_file
+from cohortscope.sources.published import publish
 
 SP = "cbo_2002_descricao_subgrupo_principal"
 GG = "cbo_2002_descricao_grande_grupo"
@@ -72,6 +74,38 @@ def cohort_time_series(flows: DataFrame, crosswalk: DataFrame, cohorts: DataFram
             .groupBy("date", "cat").agg(F.sum("net_jobs").cast("long").alias("net_jobs")))
 
 
+def cohort_bridge(directory: DataFrame, crosswalk: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """(cbo_2002, cat, mult): how many times one movement of a code counts in a cohort.
+
+    The count multiplies the code's directory label sets that reach the cohort through a
+    crosswalk label, as the batch series does by joining aggregated flows.
+    """
+    sets = directory_label_sets(directory, prefix="").where(F.col("descricao_subgrupo_principal").isNotNull())
+    clean = label_cleaning_map(directory)
+    return (sets.join(clean, F.col("descricao_subgrupo_principal") == F.col("raw"))
+            .join(crosswalk_keys(crosswalk), F.col("clean") == F.col("__label"))
+            .join(cohorts.select(F.col("minor_group").alias("onet_code"), "cat"), "onet_code")
+            .groupBy("cbo_2002", "cat").agg(F.count(F.lit(1)).alias("mult")))
+
+
+def cohort_series_updates(movements: DataFrame, directory: DataFrame, dictionary: DataFrame,
+                          crosswalk: DataFrame, cohorts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The cohort series as one aggregate of weighted movements, optionally split ``by`` more columns.
+
+    Summation is linear, so weighting each movement by its label-set and dictionary fan-out
+    gives the same sums as aggregating first and joining after. A stream can do only the former.
+    """
+    rows = (movements.where(valid_month("ano", "mes"))
+            .join(cohort_bridge(directory, crosswalk, cohorts), "cbo_2002"))
+    weight = F.col("mult")
+    for c in CODED:
+        counts = dictionary_for(dictionary, c).groupBy("__code").agg(F.count(F.lit(1)).alias(f"__k_{c}"))
+        rows = rows.join(counts, F.col(c) == F.col("__code"), "left").drop("__code")
+        weight = weight * F.coalesce(F.col(f"__k_{c}"), F.lit(1))
+    return (rows.groupBy(*by, month_start("ano", "mes").alias("date"), "cat")
+            .agg(F.coalesce(F.sum(F.col("saldo_movimentacao") * weight), F.lit(0)).cast("long").alias("net_jobs")))
+
+
 def minor_group_time_series(flows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Net jobs per month for every minor group the crosswalk reaches."""
     return (_monthly_label_flows(flows)
@@ -113,30 +147,24 @@ def series_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_net_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net jobs per month and cleaned subgroup / top-group labels (written as Parquet)."""
-    path = write_parquet_table(flows_from_dir(spark, data_dir), new_run_dir(spark, "monthly_net_flows"))
-    return spark.read.parquet(path)
+    """Net jobs per month and cleaned subgroup / top-group labels, published as ``monthly_net_flows``."""
+    return publish(flows_from_dir(spark, data_dir), "monthly_net_flows")
 
 
 def cohort_time_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship pipeline: writes the group table, cohort CSV, flows and the series CSV.
+    """The flagship pipeline: publishes the groups, cohorts, flows and series, cohorts and series also as CSV.
 
-    Returns the series as written (read back from its Parquet copy, which also cuts lineage).
+    Returns the series as published, which also cuts lineage.
     """
     movements, directory, dictionary, crosswalk = load(
         spark, data_dir, "job_movements", "occupation_directory", "code_dictionary", "occupation_crosswalk")
-    groups_path = write_parquet_table(group_exposure(task_exposure(*load(spark, data_dir, *TASK_TABLES))),
-                                      new_run_dir(spark, "group_exposure"))
-    groups = spark.read.parquet(groups_path)
-    cohorts = cohort_membership(groups)
+    groups = publish(group_exposure(task_exposure(*load(spark, data_dir, *TASK_TABLES))), "group_exposure")
+    cohorts = publish(cohort_membership(groups), "cohort_membership")
     write_csv_file(cohorts, new_run_dir(spark, "cohort_membership"))
-    flows_path = write_parquet_table(monthly_net_flows(movement_extract(movements, directory, dictionary), directory),
-                                     new_run_dir(spark, "monthly_net_flows"))
-    series = cohort_time_series(spark.read.parquet(flows_path), crosswalk, cohorts)
-    series_dir = new_run_dir(spark, "cohort_time_series")
-    write_parquet_table(series, series_dir + "/table")
-    write_csv_file(spark.read.parquet(series_dir + "/table").orderBy("date", "cat"), series_dir + "/csv")
-    return spark.read.parquet(series_dir + "/table")
+    flows = publish(monthly_net_flows(movement_extract(movements, directory, dictionary), directory), "monthly_net_flows")
+    series = publish(cohort_time_series(flows, crosswalk, cohorts), "cohort_time_series")
+    write_csv_file(series.orderBy("date", "cat"), new_run_dir(spark, "cohort_time_series"))
+    return series
 
 
 def minor_group_time_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +213,8 @@ def cohort_exposure_sensitivity(flows: DataFrame, crosswalk: DataFrame, groups:
             .groupBy("k", "date", "cat").agg(F.sum("net_jobs").cast("long").alias("net_jobs")))
 
 
-def cohort_exposure_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort series for cohort sizes 5, 10 and 20."""
+def cohort_exposure_sensitivity_job(spark: SparkSession, data_dir: str, ks=SENSITIVITY_KS) -> DataFrame:
+    """The cohort series for several cohort sizes."""
     (crosswalk,) = load(spark, data_dir, "occupation_crosswalk")
     groups = group_exposure(task_exposure(*load(spark, data_dir, *TASK_TABLES)))
-    return cohort_exposure_sensitivity(flows_from_dir(spark, data_dir), crosswalk, groups)
+    return cohort_exposure_sensitivity(flows_from_dir(spark, data_dir), crosswalk, groups, ks)

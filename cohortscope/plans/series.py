@@ -23,7 +23,8 @@ from cohortscope.plans.flows import series_from_dir
 from cohortscope.plans.inputs import load
 from cohortscope.schemas import COHORT_SERIES_CSV
 from cohortscope.session import new_run_dir, work_dir
-from cohortscope.sources import read_csv, write_csv_file, write_parquet_table
+from cohortscope.sources import read_csv, write_csv_file
+from cohortscope.sources.published import publish
 
 FIT_START = "2021-08-01"
 FIT_END = "2024-08-31"
@@ -140,10 +141,8 @@ def group_zscore_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_residual_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The residual panel, written as a new Parquet version and read back."""
-    path = write_parquet_table(family_residual_series(family_chain(spark, data_dir)),
-                               new_run_dir(spark, "family_residual_series"))
-    return spark.read.parquet(path)
+    """The residual panel, published as ``family_residual_series`` in place of the one before."""
+    return publish(family_residual_series(family_chain(spark, data_dir)), "family_residual_series")
 
 
 def autoregression_job(spark: SparkSession, data_dir: str) -> DataFrame:

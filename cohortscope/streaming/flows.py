@@ -14,18 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.functions.dates import month_start, valid_month
-from cohortscope.operators.dimensions import dictionary_for, directory_label_sets
 from cohortscope.plans.exposure import cohorts_from_dir
-from cohortscope.plans.extract import CODED
-from cohortscope.plans.flows import crosswalk_keys, label_cleaning_map
+from cohortscope.plans.flows import cohort_series_updates
 from cohortscope.plans.inputs import load
 from cohortscope.session import new_run_dir
 from cohortscope.sources import read_stream
 from cohortscope.sources.folders import complete_subfolders
 
-SP = "descricao_subgrupo_principal"
-
 
 def monthly_occupation_flows(movements: DataFrame) -> DataFrame:
     """Net jobs, rows and late rows per (ano, mes, cbo_2002); works on a stream or a table."""
@@ -35,38 +30,6 @@ def monthly_occupation_flows(movements: DataFrame) -> DataFrame:
         F.count_if(F.col("indicador_fora_prazo") == 1).cast("long").alias("late_rows"))
 
 
-def cohort_bridge(directory: DataFrame, crosswalk: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """(cbo_2002, cat, mult): how many times one movement of a code counts in a cohort.
-
-    The count multiplies the code's directory label sets that reach the cohort through a
-    crosswalk label, as the batch series does by joining aggregated flows.
-    """
-    sets = directory_label_sets(directory, prefix="").where(F.col(SP).isNotNull())
-    clean = label_cleaning_map(directory)
-    return (sets.join(clean, F.col(SP) == F.col("raw"))
-            .join(crosswalk_keys(crosswalk), F.col("clean") == F.col("__label"))
-            .join(cohorts.select(F.col("minor_group").alias("onet_code"), "cat"), "onet_code")
-            .groupBy("cbo_2002", "cat").agg(F.count(F.lit(1)).alias("mult")))
-
-
-def cohort_series_updates(movements: DataFrame, directory: DataFrame, dictionary: DataFrame,
-                          crosswalk: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """The cohort series as a running aggregate of weighted movements (stream-static joins).
-
-    Summation is linear, so weighting each movement by its label-set and dictionary fan-out
-    gives the same sums as aggregating first and joining after, which a stream cannot do.
-    """
-    rows = (movements.where(valid_month("ano", "mes"))
-            .join(cohort_bridge(directory, crosswalk, cohorts), "cbo_2002"))
-    weight = F.col("mult")
-    for c in CODED:
-        counts = dictionary_for(dictionary, c).groupBy("__code").agg(F.count(F.lit(1)).alias(f"__k_{c}"))
-        rows = rows.join(counts, F.col(c) == F.col("__code"), "left").drop("__code")
-        weight = weight * F.coalesce(F.col(f"__k_{c}"), F.lit(1))
-    return (rows.groupBy(month_start("ano", "mes").alias("date"), "cat")
-            .agg(F.coalesce(F.sum(F.col("saldo_movimentacao") * weight), F.lit(0)).cast("long").alias("net_jobs")))
-
-
 def snapshot_writer(out_dir: str):
     """foreachBatch sink: every batch's complete result goes to its own new folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
