@@ -1,7 +1,7 @@
 """Near duplicate documents: word five-grams with a Jaccard similarity of 0.8 or more.
 
 Each distinct text gets a MinHash signature, cut into the keys of a forest of prefix tries. Sorted by tree
-and key, texts with a long common prefix are neighbours, which links each trie node's texts in a chain
+and key, texts with a long common prefix are neighbours, which links each trie node's texts to its first
 instead of in pairs. The prefix that must match is shortened from its full length until the forest finds a
 similar pair with the wanted probability. Linked texts are then compared exactly, in blocks.
 """
@@ -108,7 +108,7 @@ def matched_digits(similarity: float, recall: float) -> int:
 
 
 def chain(batches: Iterator[pa.RecordBatch], digits: int) -> Iterator[pa.RecordBatch]:
-    """Link neighbours in sorted order that share a prefix; also tell the partition's first and last row."""
+    """Link rows in sorted order to the first one with their prefix; also tell one node of the partition's first and last prefix."""
     last, part, names = None, TaskContext.get().partitionId(), ["a", "b", "part", "tree", "key"]
     none = lambda n: pa.nulls(n, pa.int64())
 
@@ -124,15 +124,16 @@ def chain(batches: Iterator[pa.RecordBatch], digits: int) -> Iterator[pa.RecordB
             yield border((tree[0], key[0], node[0]))
         else:
             tree, key, node = (np.append(x, y) for x, y in zip(last, (tree, key, node)))
-        same = np.flatnonzero((tree[1:] == tree[:-1]) & (key[1:] == key[:-1]))
-        yield pa.RecordBatch.from_arrays([pa.array(node[same]), pa.array(node[same + 1]), *(none(len(same)) for _ in range(3))], names)
-        last = tree[-1], key[-1], node[-1]
+        fresh = np.append(True, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1]))
+        first = node[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
+        yield pa.RecordBatch.from_arrays([pa.array(first[~fresh]), pa.array(node[~fresh]), *(none((~fresh).sum()) for _ in range(3))], names)
+        last = tree[-1], key[-1], first[-1]
     if last is not None:
         yield border(last)
 
 
 def candidate_links(texts: DataFrame, digits: int) -> DataFrame:
-    """(a, b) for texts next to each other under a trie node; every node's texts are connected by them."""
+    """(a, b) for texts under the same trie node; every node's texts are connected by them."""
     spark = texts.sparkSession
     leaves = texts.select("node", F.posexplode("keys").alias("tree", "key")).select(F.col("tree").cast("long"), "key", "node")
     # Ties are ordered by text, so even a node with a large share of all texts is spread over partitions.
