@@ -139,9 +139,11 @@ def twfe_effects(panel: DataFrame, unit: str, period: str, y: str, treatment: st
                       F.col("n").cast("long"), F.col("n_units").cast("long"), F.col("n_periods").cast("long"))
 
 
-def twfe_multi_effects(panel: DataFrame, unit: str, period: str, y: str, regressors: list[str]) -> list[dict]:
+def twfe_multi_effects(panel: DataFrame, unit: str, period: str, y: str, regressors: list[str], clustered: bool = False) -> list[dict]:
     """Least-squares coefficients of several regressors with unit and period effects, HC1 errors.
 
+    ``clustered`` lets errors correlate within a unit, as in ``twfe_effects``.
+
     Each regressor is partialled out of both sets of effects exactly as in ``twfe_effects``;
     the K x K normal equations and the HC1 meat then come from one aggregate each, so only
     K x K sums and P-vectors reach the driver. HC1 scale: n / (n - units - periods + 1 - K).
@@ -190,10 +192,15 @@ def twfe_multi_effects(panel: DataFrame, unit: str, period: str, y: str, regress
     if len(keep) and dof > 0:
         fitted = sum(F.lit(float(beta[i])) * xt[i] for i in keep)
         e = yt - fitted
-        meat_row = rows.agg(*[F.sum(e * e * xt[i] * xt[j]).alias(f"m{i}_{j}") for i in keep for j in keep]).first()
+        scores = rows.select(unit, *[(e * xt[i]).alias(f"s{i}") for i in keep])
+        scale = n / dof
+        if clustered:
+            scores = scores.groupBy(unit).agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in keep])
+            scale = units / max(units - 1, 1) * (n - 1) / dof
+        meat_row = scores.agg(*[F.sum(F.col(f"s{i}") * F.col(f"s{j}")).alias(f"m{i}_{j}") for i in keep for j in keep]).first()
         meat = np.array([[meat_row[f"m{i}_{j}"] for j in keep] for i in keep])
         bread = np.linalg.inv(gram[np.ix_(keep, keep)])
-        cov[np.ix_(keep, keep)] = bread @ meat @ bread * n / dof
+        cov[np.ix_(keep, keep)] = bread @ meat @ bread * scale
     out = []
     for i, name in enumerate(regressors):
         effect = None if np.isnan(beta[i]) else float(beta[i])

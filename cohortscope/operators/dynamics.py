@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortscope.operators.panel import regularize_monthly
+from cohortscope.operators.panel import regularize_monthly, spread_series
 from cohortscope.operators.series_kernels import adf_test, arma11_fit, autoregressions, select_order
 
 _D, _L, _I, _S = T.DoubleType(), T.LongType(), T.IntegerType(), T.StringType()
@@ -23,16 +23,6 @@ def _schema(key: str, key_type, fields) -> T.StructType:
     return T.StructType([T.StructField(key, key_type)] + [T.StructField(n, t) for n, t in fields])
 
 
-def spread_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition by series key over all cores before a CPU-heavy grouped fit.
-
-    The rows are few (tens per series) but each series costs real CPU, so the partition
-    count follows the cluster's parallelism rather than the data size; adaptive execution
-    does not coalesce an explicit repartition, and the grouped UDF reuses this partitioning.
-    """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
-
-
 def _series(pdf: pd.DataFrame, value: str) -> np.ndarray:
     return pdf.sort_values("date")[value].to_numpy(dtype=float, na_value=np.nan)
 
@@ -53,7 +43,7 @@ def autoregression(df: DataFrame, key: str, value: str, max_order: int = 12) ->
         k = pdf[key].iloc[0]
         return pd.DataFrame([{key: k, **r} for r in rows], columns=schema.fieldNames())
 
-    return spread_by_key(gridded(df, key, value), key).groupBy(key).applyInPandas(fit, schema)
+    return spread_series(gridded(df, key, value), key).groupBy(key).applyInPandas(fit, schema)
 
 
 def select_ar_order(fits: DataFrame, key: str) -> DataFrame:
@@ -72,7 +62,7 @@ def adf(df: DataFrame, key: str, value: str) -> DataFrame:
         r = adf_test(_series(pdf, value))
         return pd.DataFrame([{key: pdf[key].iloc[0], **r}], columns=schema.fieldNames())
 
-    return spread_by_key(df.select(key, "date", value), key).groupBy(key).applyInPandas(fit, schema)
+    return spread_series(df.select(key, "date", value), key).groupBy(key).applyInPandas(fit, schema)
 
 
 def arma11(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -85,7 +75,7 @@ def arma11(df: DataFrame, key: str, value: str) -> DataFrame:
         r = arma11_fit(_series(pdf, value))
         return pd.DataFrame([{key: pdf[key].iloc[0], **r}], columns=schema.fieldNames())
 
-    return spread_by_key(gridded(df, key, value), key).groupBy(key).applyInPandas(fit, schema)
+    return spread_series(gridded(df, key, value), key).groupBy(key).applyInPandas(fit, schema)
 
 
 def dynamics_report(keys: DataFrame, key: str, ar_choice: DataFrame, adf_rows: DataFrame,
@@ -128,4 +118,4 @@ def dynamics_report_one_pass(df: DataFrame, key: str, value: str, max_order: int
                               "adf_pvalue": adf_test(grid)["p_value"], "arma_aic": arma11_fit(grid)["aic"]}],
                             columns=schema.fieldNames())
 
-    return spread_by_key(df.select(key, "date", value), key).groupBy(key).applyInPandas(fit, schema)
+    return spread_series(df.select(key, "date", value), key).groupBy(key).applyInPandas(fit, schema)

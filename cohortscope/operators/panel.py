@@ -58,6 +58,12 @@ def seasonal_profile(parts: DataFrame, key: str, date: str = "date") -> DataFram
             .agg(F.avg("seasonal").alias("seasonal")))
 
 
+def spread_series(df: DataFrame, key: str) -> DataFrame:
+    """Shuffle series by key over as many tasks as any shuffle has, however few executors are up yet."""
+    spark = df.sparkSession
+    return df.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism), key)
+
+
 def seasonal_adjust(panel: DataFrame, profile: DataFrame, key: str, value: str, out: str,
                     date: str = "date") -> DataFrame:
     """Look up each row's calendar-month factor and subtract it (NULL when the series has none)."""

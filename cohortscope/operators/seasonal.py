@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortscope.operators.panel import interpolate_linear, regularize_monthly
+from cohortscope.operators.panel import interpolate_linear, regularize_monthly, spread_series
 from cohortscope.operators.stl_kernel import stl
 
 
@@ -34,8 +34,7 @@ def stl_decompose(filled: DataFrame, key: str, value: str, period: int = 12, min
                              "seasonal": seasonal, "trend": trend, "resid": resid})
 
     key_type = filled.schema[key].dataType
-    spread = filled.select(key, "date", value).repartition(filled.sparkSession.sparkContext.defaultParallelism, key)
-    return spread.groupBy(key).applyInPandas(fit, stl_schema(key, key_type))
+    return spread_series(filled.select(key, "date", value), key).groupBy(key).applyInPandas(fit, stl_schema(key, key_type))
 
 
 def fit_window_series(panel: DataFrame, key: str, value: str, start: str, end: str) -> DataFrame:

@@ -210,10 +210,13 @@ def did_exposure_intensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_WINDOW = (-6, 6)
 
 
-def did_event_study(series: DataFrame, treated_cats=(TREATED,), start: str = DID_START,
+def did_event_study(panel: DataFrame, digits=("2",), start: str = DID_START,
                     window: tuple[int, int] = EVENT_WINDOW) -> DataFrame:
     """Effects by month relative to the treatment start, with month -1 as the reference.
 
+    Treated are the occupation families whose code starts with one of ``digits``: many units, so that a
+    month's effect has an error. Errors are clustered by family.
+
     Treated rows get one indicator per relative month in the window; months before the window
     fall into its first bin and months after it into its last. Leads (negative months) near
     zero support parallel pre-trends; lags trace how the effect builds up.
@@ -225,14 +228,14 @@ def did_event_study(series: DataFrame, treated_cats=(TREATED,), start: str = DID
 
     lo, hi = window
     rel = F.greatest(F.least(months_between_starts(F.col("date"), F.lit(start).cast("date")), F.lit(hi)), F.lit(lo))
-    treated = F.col("cat").isin(*treated_cats)
+    treated = F.substring("familia", 1, 1).isin(*digits)
     months = [m for m in range(lo, hi + 1) if m != -1]
     names = {m: f"rel_{'m' if m < 0 else 'p'}{abs(m)}" for m in months}
-    panel = series.where(F.col("date").isNotNull()).select("date", "cat", "net_jobs", rel.alias("__rel"),
-                                                           treated.alias("__treated"))
+    panel = panel.where(F.col("date").isNotNull() & F.col("familia").isNotNull()).select(
+        "date", "familia", "net_jobs", rel.alias("__rel"), treated.alias("__treated"))
     for m in months:
         panel = panel.withColumn(names[m], (F.col("__treated") & (F.col("__rel") == m)).cast("int"))
-    fits = twfe_multi_effects(panel, "cat", "date", "net_jobs", [names[m] for m in months])
+    fits = twfe_multi_effects(panel, "familia", "date", "net_jobs", [names[m] for m in months], clustered=True)
     rows = []
     for m, fit in zip(months, fits):
         effect, se = fit["effect"], fit["std_err"]
@@ -242,9 +245,9 @@ def did_event_study(series: DataFrame, treated_cats=(TREATED,), start: str = DID
         rows.append((m, effect, se, z, p, ci[0], ci[1], fit["n"], fit["n_units"], fit["n_periods"]))
     schema = ("rel_month int, effect double, std_err double, z double, p_value double, ci_lower double, "
               "ci_upper double, n long, n_units long, n_periods long")
-    return series.sparkSession.createDataFrame(rows, schema)
+    return panel.sparkSession.createDataFrame(rows, schema)
 
 
 def did_event_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effects per month relative to the treatment start (leads and lags)."""
-    return did_event_study(did_series_from_dir(spark, data_dir).checkpoint())
+    return did_event_study(family_panel_from_dir(spark, data_dir))

@@ -19,7 +19,7 @@ from cohortscope.plans.exposure import (TASK_TABLES, cohort_membership, cohorts_
                                         task_exposure)
 from cohortscope.plans.extract import CODED, movement_extract
 from cohortscope.plans.inputs import load
-from cohortscope.session import new_run_dir
+from cohortscope.session import new_run_dir, work_dir
 from cohortscope.sources import write_csv_file
 from cohortscope.sources.published import publish
 
@@ -95,8 +95,11 @@ def cohort_series_updates(movements: DataFrame, directory: DataFrame, dictionary
     Summation is linear, so weighting each movement by its label-set and dictionary fan-out
     gives the same sums as aggregating first and joining after. A stream can do only the former.
     """
-    rows = (movements.where(valid_month("ano", "mes"))
-            .join(cohort_bridge(directory, crosswalk, cohorts), "cbo_2002"))
+    bridge = cohort_bridge(directory, crosswalk, cohorts)
+    if movements.isStreaming:  # computed once, not for every micro-batch
+        work_dir(movements.sparkSession)
+        bridge = bridge.checkpoint()
+    rows = movements.where(valid_month("ano", "mes")).join(bridge, "cbo_2002")
     weight = F.col("mult")
     for c in CODED:
         counts = dictionary_for(dictionary, c).groupBy("__code").agg(F.count(F.lit(1)).alias(f"__k_{c}"))

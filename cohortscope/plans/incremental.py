@@ -14,9 +14,10 @@ dictionary when the extract is read, exactly as in the batch job.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.plans.extract import GROUP_KEYS, label_extract
@@ -35,6 +36,8 @@ def aggregate_batch(batch: DataFrame) -> DataFrame:
 
 
 _MANIFEST = "year string, path string"
+# Batch names: the start and end of the time of receipt.
+_TIME, _TO = "%Y%m%dT%H%M%S.%f", "-to-"
 _MARKER = "batch_id string, version int, manifest string"
 
 # Folder name Spark gives a NULL partition value.
@@ -62,6 +65,11 @@ class ExtractStore:
     def committed_batches(self) -> set[str]:
         return {b for _, b, _ in self._commits()}
 
+    def received_until(self) -> dt.datetime | None:
+        """The end of the newest range of receipt that was merged; None for a store without one."""
+        ends = [b.split(_TO)[1] for b in self.committed_batches() if _TO in b]
+        return dt.datetime.strptime(max(ends), _TIME) if ends else None
+
     def _manifest(self, marker: str) -> dict[str, str]:
         manifest = self.spark.read.schema(_MARKER).json(f"{self.root}/_commits/{marker}").first()["manifest"]
         return {r.year: r.path for r in self.spark.read.schema(_MANIFEST).json(manifest).collect()}
@@ -126,17 +134,40 @@ class ExtractStore:
         return label_extract(groups, directory, dictionary)
 
 
-def declared_year_batches(movements: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Split declarations into batches by year of receipt, oldest first."""
-    years = sorted(r[0] for r in movements.select(F.year("declared_at")).distinct().collect())
-    return [(f"declared-{y}", movements.where(F.year("declared_at") == y)) for y in years]
+def received_batches(movements: DataFrame, since: dt.datetime | None = None) -> list[tuple[str, DataFrame]]:
+    """Split the declarations received from ``since`` on into one batch per calendar year, oldest first.
+
+    A batch is a half-open range of ``declared_at`` and named by it. Files follow the time of receipt, so each
+    batch reads only its own part of the table. The last range ends just after the newest row: rows received
+    later form new ranges, in whatever year. Rows without a time of receipt go with the very first batch.
+    """
+    received = F.col("declared_at")
+
+    def at(time: dt.datetime) -> Column:
+        return F.lit(time.isoformat(" ")).cast(movements.schema["declared_at"].dataType)
+
+    first, last = (movements.where(received >= at(since)) if since else movements).agg(F.min(received), F.max(received)).first()
+    if last is None:
+        return [] if since else [("undated", movements)]
+    cuts = [since or first, *(dt.datetime(year, 1, 1) for year in range(first.year + 1, last.year + 1)), last + dt.timedelta(microseconds=1)]
+    batches = []
+    for start, end in zip(cuts, cuts[1:]):
+        inside = (received >= at(start)) & (received < at(end))
+        if since is None and start == first:
+            inside |= received.isNull()
+        batches.append((f"{start:{_TIME}}{_TO}{end:{_TIME}}", movements.where(inside)))
+    return batches
+
 
+def incremental_extract_merge_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge all declarations that the store lacks, offering the last batch twice, and return the extract.
 
-def incremental_extract_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every batch of declarations into a new store, offering the last batch twice."""
+    ``store_dir`` names a lasting store: called again with it after a stop or with new declarations, the job
+    goes on where the store ends. Without it the job fills a new store.
+    """
     movements, directory, dictionary = load(spark, data_dir, "job_movements", "occupation_directory", "code_dictionary")
-    store = ExtractStore(spark, new_run_dir(spark, "extract_store"))
-    batches = declared_year_batches(movements)
+    store = ExtractStore(spark, store_dir or new_run_dir(spark, "extract_store"))
+    batches = received_batches(movements, store.received_until())
     for batch_id, batch in batches + batches[-1:]:
         store.merge(batch_id, batch)
     return store.extract(directory, dictionary)

@@ -47,12 +47,13 @@ def residual_chain(panel: DataFrame, key: str, value: str = "net_jobs", fit_star
                    period: int = 12) -> Residuals:
     """Learn a calendar-month profile by STL, subtract it, remove a line per series, standardise.
 
-    ``t`` counts days / 30 from the earliest adjusted row of the whole panel; with
+    The STL parts are stored, so that no later step fits them again. ``t`` counts days / 30 from the earliest adjusted row of the whole panel; with
     ``t_origin_needs_value`` only rows that have an adjusted value define that origin.
     """
     filled = fit_window_series(panel.select(key, "date", F.col(value).cast("double").alias(value)),
                                key, value, fit_start, fit_end)
-    parts = stl_decompose(filled, key, value, period)
+    work_dir(panel.sparkSession)
+    parts = stl_decompose(filled, key, value, period).checkpoint()
     profile = seasonal_profile(parts, key)
     adjusted = seasonal_adjust(panel.where(F.col("date") >= F.lit(adjust_from).cast("date")).select(key, "date", value),
                                profile, key, value, "net_jobs_dS")

@@ -23,6 +23,8 @@ _CSV_READ = {
     "mode": "FAILFAST",
 }
 _CSV_WRITE = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": '""'}
+_CSV_RELEASE = {"header": "true", "escape": '"', "nullValue": "\\N", "emptyValue": '""', "multiLine": "true",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Read an input table as a file stream with its declared schema.
 
     Every Parquet file that appears under the table's path becomes new input; the stream
@@ -51,6 +53,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     return reader.parquet(path)
 
 
+def write_release_table(df: DataFrame, root: str, release: str, name: str) -> None:
+    """Store one table of a dated release as CSV; no value changes, NULL and empty text stay apart."""
+    df.write.mode("errorifexists").options(**_CSV_RELEASE).csv(f"{root}/{release}/{name}.csv")
+
+
+def read_release_table(spark: SparkSession, root: str, release: str, name: str) -> DataFrame:
+    """Read one table of a dated release by its declared schema."""
+    return read_csv(spark, f"{root}/{release}/{name}.csv", INPUT_TABLES[name], _CSV_RELEASE | {"emptyValue": "", "mode": "FAILFAST"})
+
+
 def write_parquet_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write a table to a fresh folder and return its path.
 
@@ -75,12 +87,12 @@ def write_csv_file(df: DataFrame, path: str) -> str:
     return files[0] if files else path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str] = _CSV_READ) -> DataFrame:
     """Read CSV with a header by declared schema, keeping infinities, NULLs and accents.
 
     Numbers are cast from text, which accepts ``inf`` and ``Infinity`` alike; other text fails.
     """
     numbers = {f.name for f in schema if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in numbers else f for f in schema])
-    rows = spark.read.schema(text).options(**_CSV_READ).csv(path)
+    rows = spark.read.schema(text).options(**options).csv(path)
     return rows.select(*(F.col(f.name).cast(f.dataType) if f.name in numbers else F.col(f.name) for f in schema))

@@ -54,20 +54,26 @@ def run_complete(aggregate: DataFrame, out_dir: str, checkpoint_dir: str, availa
     return handle
 
 
-def streaming_monthly_net_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running net jobs, rows and late rows per month and occupation over the declaration stream."""
-    run = new_run_dir(spark, "streaming_monthly_net_flows")
+def streaming_monthly_net_flows_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Running net jobs, rows and late rows per month and occupation over the declaration stream.
+
+    ``state_dir`` keeps the checkpoint and the results; called again with it, the job takes only new files.
+    """
+    run = state_dir or new_run_dir(spark, "streaming_monthly_net_flows")
     run_complete(monthly_occupation_flows(read_stream(spark, data_dir, "job_movements")),
                  run + "/result", run + "/checkpoint")
     return latest_snapshot(spark, run + "/result")
 
 
-def streaming_cohort_time_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship series kept current over the declaration stream."""
+def streaming_cohort_time_series_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The flagship series kept current over the declaration stream.
+
+    ``state_dir`` keeps the checkpoint and the results; called again with it, the job takes only new files.
+    """
     directory, dictionary, crosswalk = load(spark, data_dir, "occupation_directory", "code_dictionary",
                                             "occupation_crosswalk")
     cohorts = cohorts_from_dir(spark, data_dir)
-    run = new_run_dir(spark, "streaming_cohort_time_series")
+    run = state_dir or new_run_dir(spark, "streaming_cohort_time_series")
     stream = read_stream(spark, data_dir, "job_movements")
     run_complete(cohort_series_updates(stream, directory, dictionary, crosswalk, cohorts),
                  run + "/result", run + "/checkpoint")
