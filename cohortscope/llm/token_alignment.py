@@ -9,6 +9,7 @@ step links the two tokens and cuts the text. Finished texts leave the vector.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,6 +24,8 @@ from cohortscope.llm.tokens import MAX_WORDS, Encoder, vocabulary_path
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
 STRETCH = 1024  # bytes of a text that one place of the state vector covers
+BATCH_BYTES = 512 << 10  # texts merged at once
+WORDS = 100_000  # words remembered between batches
 
 
 def pieces_path(path: str | None = None) -> str:
@@ -55,7 +58,7 @@ class PieceEncoder(dict):
     def direct(self, text: str) -> bytes | None:
         ids = self.model.encode(text)
         spelled = b"".join(map(self.spelled.__getitem__, ids))
-        return np.array(ids, "<u4").tobytes() if spelled == b" " + text.encode() else None
+        return struct.pack(f"<{len(ids)}I", *ids) if spelled == b" " + text.encode() else None
 
     def encode(self, text: str) -> bytes | None:
         if self.by_word:
@@ -131,7 +134,10 @@ def spell_groups(ids: tuple[np.ndarray, np.ndarray], last: tuple[np.ndarray, np.
 def align_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, model: str) -> Iterator[pa.RecordBatch]:
     encoders = Encoder(vocabulary), PieceEncoder(model)
     names = tuple(digits(len(e.token_bytes)) for e in encoders)
-    for batch in pieces(batches):
+    for batch in pieces(batches, most=BATCH_BYTES):
+        for encoder in encoders:
+            if len(encoder) > WORDS:
+                encoder.clear()
         streams: tuple[list[bytes], list[bytes]] = [], []
         for text in batch.column("text").to_pylist():
             b = encoders[1].encode(text) if text else None
