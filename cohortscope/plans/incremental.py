@@ -4,75 +4,67 @@ The store keeps the seven-key sums and the count of non-null values per group (s
 with only NULL balances stays NULL), split by reference year. Merging a batch rewrites only
 the years the batch touches, in one partitioned write (late declarations reach back into old
 years, but a batch spans few of them); every other year is carried into the new version by
-reference. Each version
-is a small manifest of (year, folder) rows, and a commit marker naming the batch makes it
-current. Readers use the newest committed manifest only, so a batch that fails before its
-marker leaves the store unchanged, and a batch offered again after a stop is recognised by
-its marker and skipped: nothing is lost or counted twice. Labels come from the directory and
-dictionary when the extract is read, exactly as in the batch job.
+reference. A commit note names the batch and the folder of every year, and makes the version
+current. Readers use the newest commit only, so a batch that fails before its note leaves the
+store unchanged, and a batch offered again after a stop is recognised by its name and skipped:
+nothing is lost or counted twice.
+
+A ledger says which files were taken in. Before any of their rows are merged, new files are
+entered together as one intake, so a stopped run is finished with the same files, whatever has
+arrived since. When rows were received plays no part in that: a file may hold times that were
+merged before, earlier ones, or none. Labels come from the directory and dictionary when the
+extract is read, exactly as in the batch job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.plans.extract import GROUP_KEYS, label_extract
 from cohortscope.plans.inputs import load
+from cohortscope.schemas import INPUT_TABLES
 from cohortscope.session import new_run_dir
 from cohortscope.sources import write_parquet_table
-from cohortscope.sources.folders import complete_subfolders
+from cohortscope.sources.folders import complete_subfolders, notes, read_note, write_note
+from cohortscope.sources.tables import table_path
 
 STATE_SCHEMA = ("ano int, mes int, cbo_2002 string, categoria string, grau_instrucao string, "
                 "tipo_estabelecimento string, tipo_movimentacao string, saldo_sum bigint, saldo_n bigint")
 
+# Folder name Spark gives a NULL partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def aggregate_batch(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*GROUP_KEYS).agg(F.sum("saldo_movimentacao").alias("saldo_sum"),
                                           F.count("saldo_movimentacao").alias("saldo_n"))
 
 
-_MANIFEST = "year string, path string"
-# Batch names: the start and end of the time of receipt.
-_TIME, _TO = "%Y%m%dT%H%M%S.%f", "-to-"
-_MARKER = "batch_id string, version int, manifest string"
-
-# Folder name Spark gives a NULL partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
 def _year_token(year) -> str:
     return _NULL_PARTITION if year is None else str(year)
 
 
 class ExtractStore:
-    """A folder of per-year extract versions, manifests and one commit marker per merged batch."""
+    """A folder of per-year extract versions, one commit note per merged batch, and the ledger of files."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _commits(self) -> list[tuple[int, str, str]]:
-        """(version, batch id, marker folder) of every committed batch, oldest first."""
-        out = []
-        for name in complete_subfolders(self.spark, f"{self.root}/_commits"):
-            version, batch_id, _ = name.split("__", 2)
-            out.append((int(version), batch_id, name))
-        return sorted(out)
+    def _commits(self) -> list[str]:
+        """Names of the commit notes, oldest first."""
+        return notes(self.spark, f"{self.root}/commits")
 
     def committed_batches(self) -> set[str]:
-        return {b for _, b, _ in self._commits()}
-
-    def received_until(self) -> dt.datetime | None:
-        """The end of the newest range of receipt that was merged; None for a store without one."""
-        ends = [b.split(_TO)[1] for b in self.committed_batches() if _TO in b]
-        return dt.datetime.strptime(max(ends), _TIME) if ends else None
+        return {name.split("__")[1] for name in self._commits()}
 
-    def _manifest(self, marker: str) -> dict[str, str]:
-        manifest = self.spark.read.schema(_MARKER).json(f"{self.root}/_commits/{marker}").first()["manifest"]
-        return {r.year: r.path for r in self.spark.read.schema(_MANIFEST).json(manifest).collect()}
+    def _years(self, commit: str | None) -> dict[str, str]:
+        """The folder of every reference year in a version."""
+        return json.loads(read_note(self.spark, f"{self.root}/commits", commit)) if commit else {}
 
     def _read_year(self, path: str) -> DataFrame:
         """One year's folder of a version, with its ano column restored from the folder name."""
@@ -83,47 +75,65 @@ class ExtractStore:
         commits = self._commits()
         if not commits:
             return None
-        paths = sorted(self._manifest(commits[-1][2]).values())
-        if not paths:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        years = [self._read_year(p) for p in paths]
-        state = years[0]
-        for more in years[1:]:
-            state = state.unionByName(more)
+        state = self.spark.createDataFrame([], STATE_SCHEMA)
+        for path in sorted(self._years(commits[-1]).values()):
+            state = state.unionByName(self._read_year(path))
         return state
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
-        """Upsert one batch; False when the batch was already merged."""
-        if "__" in batch_id:
-            raise ValueError("batch ids may not contain '__'")
+        """Upsert one batch, whatever its rows' times of receipt; False when a batch of that name was merged before."""
+        if "__" in batch_id or "/" in batch_id or ":" in batch_id:
+            raise ValueError("batch ids may not contain '__', '/' or ':'")
         commits = self._commits()
-        if batch_id in {b for _, b, _ in commits}:
+        if batch_id in self.committed_batches():
             return False
-        version = (commits[-1][0] if commits else 0) + 1
-        manifest = self._manifest(commits[-1][2]) if commits else {}
-        attempt = uuid.uuid4().hex[:8]
+        years = self._years(commits[-1] if commits else None)
+        attempt = f"{len(commits) + 1:08d}__{batch_id}__{uuid.uuid4().hex[:8]}"
         incoming = aggregate_batch(batch).persist()
         touched = [r[0] for r in incoming.select("ano").distinct().collect()]
-        parts = [incoming] + [self._read_year(manifest[_year_token(y)]) for y in touched
-                              if _year_token(y) in manifest]
-        merged = parts[0]
-        for more in parts[1:]:
-            merged = merged.unionByName(more)
+        merged = incoming
+        for year in touched:
+            if _year_token(year) in years:
+                merged = merged.unionByName(self._read_year(years[_year_token(year)]))
         merged = (merged.groupBy(*GROUP_KEYS)
                   .agg(F.sum("saldo_sum").alias("saldo_sum"), F.sum("saldo_n").alias("saldo_n")))
-        version_dir = f"{self.root}/years/v{version:08d}-{attempt}"
-        write_parquet_table(merged, version_dir, partition_by=["ano"])
+        version_dir = write_parquet_table(merged, f"{self.root}/years/{attempt}", partition_by=["ano"])
         incoming.unpersist()
-        for year in touched:
-            manifest[_year_token(year)] = f"{version_dir}/ano={_year_token(year)}"
-        manifest_path = f"{self.root}/manifests/v{version:08d}-{attempt}"
-        entries = self.spark.createDataFrame(sorted(manifest.items()), _MANIFEST)
-        entries.coalesce(1).write.mode("errorifexists").json(manifest_path)
-        marker = self.spark.createDataFrame([(batch_id, version, manifest_path)], _MARKER)
-        marker.coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/_commits/{version:08d}__{batch_id}__{attempt}")
+        years |= {_year_token(y): f"{version_dir}/ano={_year_token(y)}" for y in touched}
+        write_note(self.spark, f"{self.root}/commits", attempt, json.dumps(years))
         return True
 
+    def take_in(self, path: str) -> None:
+        """Enter the files under ``path`` that no intake holds yet into the ledger, as one new intake.
+
+        Files are told apart by their path, size and time of change. A file that was entered and then rewritten
+        holds rows that are counted already, so it is refused; files that are gone stay counted.
+        """
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                 .select("path", "length", F.col("modificationTime").alias("changed")))
+        intakes = complete_subfolders(self.spark, f"{self.root}/intakes")
+        if intakes:
+            known = self.spark.read.parquet(*(f"{self.root}/intakes/{i}" for i in intakes))
+            rewritten = files.join(known, "path").where((files.length != known.length) | (files.changed != known.changed)).select("path").first()
+            if rewritten:
+                raise ValueError(f"{rewritten.path} was rewritten after it was merged; fill a new store")
+            files = files.join(known, "path", "left_anti")
+        if not files.isEmpty():
+            files.write.mode("errorifexists").parquet(f"{self.root}/intakes/{len(intakes) + 1:08d}-{uuid.uuid4().hex[:8]}")
+
+    def open_intakes(self) -> list[str]:
+        """Intakes of which not every batch is merged."""
+        finished = set(notes(self.spark, f"{self.root}/finished"))
+        return [i for i in complete_subfolders(self.spark, f"{self.root}/intakes") if i not in finished]
+
+    def merge_intake(self, intake: str) -> None:
+        """Merge an intake's rows, a year of receipt at a time, and offer the last batch twice."""
+        paths = [r.path for r in self.spark.read.parquet(f"{self.root}/intakes/{intake}").select("path").toLocalIterator()]
+        batches = received_batches(self.spark.read.schema(INPUT_TABLES["job_movements"]).parquet(*paths))
+        for name, batch in batches + batches[-1:]:
+            self.merge(f"{intake}-{name}", batch)
+        write_note(self.spark, f"{self.root}/finished", intake, "")
+
     def extract(self, directory: DataFrame, dictionary: DataFrame) -> DataFrame:
         """The stored extract with labels, as the batch extract job returns it."""
         state = self.current()
@@ -134,40 +144,33 @@ class ExtractStore:
         return label_extract(groups, directory, dictionary)
 
 
-def received_batches(movements: DataFrame, since: dt.datetime | None = None) -> list[tuple[str, DataFrame]]:
-    """Split the declarations received from ``since`` on into one batch per calendar year, oldest first.
+def received_batches(movements: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Split declarations into one named batch per calendar year of ``declared_at``, oldest first.
 
-    A batch is a half-open range of ``declared_at`` and named by it. Files follow the time of receipt, so each
-    batch reads only its own part of the table. The last range ends just after the newest row: rows received
-    later form new ranges, in whatever year. Rows without a time of receipt go with the very first batch.
+    Files follow the time of receipt, so each batch reads only its own part of them. Rows without a time of
+    receipt go with the first batch.
     """
     received = F.col("declared_at")
-
-    def at(time: dt.datetime) -> Column:
-        return F.lit(time.isoformat(" ")).cast(movements.schema["declared_at"].dataType)
-
-    first, last = (movements.where(received >= at(since)) if since else movements).agg(F.min(received), F.max(received)).first()
+    first, last = movements.agg(F.min(received), F.max(received)).first()
     if last is None:
-        return [] if since else [("undated", movements)]
-    cuts = [since or first, *(dt.datetime(year, 1, 1) for year in range(first.year + 1, last.year + 1)), last + dt.timedelta(microseconds=1)]
+        return [("undated", movements)]
     batches = []
-    for start, end in zip(cuts, cuts[1:]):
-        inside = (received >= at(start)) & (received < at(end))
-        if since is None and start == first:
-            inside |= received.isNull()
-        batches.append((f"{start:{_TIME}}{_TO}{end:{_TIME}}", movements.where(inside)))
+    for year in range(first.year, last.year + 1):
+        start, end = (F.lit(dt.datetime(y, 1, 1).isoformat(" ")).cast(movements.schema["declared_at"].dataType) for y in (year, year + 1))
+        inside = (received >= start) & (received < end)
+        batches.append((str(year), movements.where(inside | received.isNull() if year == first.year else inside)))
     return batches
 
 
 def incremental_extract_merge_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge all declarations that the store lacks, offering the last batch twice, and return the extract.
+    """Merge the rows of all movement files that the store lacks and return the extract.
 
-    ``store_dir`` names a lasting store: called again with it after a stop or with new declarations, the job
-    goes on where the store ends. Without it the job fills a new store.
+    ``store_dir`` names a lasting store: called again with it after a stop or with new files, the job goes on
+    where the store ends. Without it the job fills a new store.
     """
-    movements, directory, dictionary = load(spark, data_dir, "job_movements", "occupation_directory", "code_dictionary")
+    directory, dictionary = load(spark, data_dir, "occupation_directory", "code_dictionary")
     store = ExtractStore(spark, store_dir or new_run_dir(spark, "extract_store"))
-    batches = received_batches(movements, store.received_until())
-    for batch_id, batch in batches + batches[-1:]:
-        store.merge(batch_id, batch)
+    store.take_in(table_path(data_dir, "job_movements"))
+    for intake in store.open_intakes():
+        store.merge_intake(intake)
     return store.extract(directory, dictionary)
