@@ -3,14 +3,12 @@
 Declarations arrive as Parquet files. There is no watermark on purpose: a declaration
 received months late still updates its month, and the state is one row per month and
 occupation (or per month and cohort), bounded by the calendar and the classification.
-Each micro-batch writes the complete current result to a new folder named by its batch id;
-the newest committed folder is the result table. The checkpoint makes restarts exact.
+Each micro-batch writes only the rows that it changed (see ``change_log``), and the
+checkpoint makes restarts exact.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from cohortscope.plans.flows import cohort_series_updates
 from cohortscope.plans.inputs import load
 from cohortscope.session import new_run_dir
 from cohortscope.sources import read_stream
-from cohortscope.sources.folders import complete_subfolders
+from cohortscope.streaming.change_log import ChangeLog, keep_current
 
 
 def monthly_occupation_flows(movements: DataFrame) -> DataFrame:
@@ -30,39 +28,15 @@ def monthly_occupation_flows(movements: DataFrame) -> DataFrame:
         F.count_if(F.col("indicador_fora_prazo") == 1).cast("long").alias("late_rows"))
 
 
-def snapshot_writer(out_dir: str):
-    """foreachBatch sink: every batch's complete result goes to its own new folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{out_dir}/batch={batch_id:010d}-{uuid.uuid4().hex[:8]}")
-    return write
-
-
-def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    done = complete_subfolders(spark, out_dir)
-    return spark.read.parquet(f"{out_dir}/{done[-1]}") if done else None
-
-
-def run_complete(aggregate: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
-                 timeout_s: int | None = None):
-    """Run a streaming aggregate in complete mode into snapshot folders; returns the query."""
-    query = (aggregate.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out_dir))
-             .option("checkpointLocation", checkpoint_dir))
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")
-    handle = query.start()
-    if available_now:
-        handle.awaitTermination(timeout_s)
-    return handle
-
-
 def streaming_monthly_net_flows_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running net jobs, rows and late rows per month and occupation over the declaration stream.
 
     ``state_dir`` keeps the checkpoint and the results; called again with it, the job takes only new files.
     """
     run = state_dir or new_run_dir(spark, "streaming_monthly_net_flows")
-    run_complete(monthly_occupation_flows(read_stream(spark, data_dir, "job_movements")),
-                 run + "/result", run + "/checkpoint")
-    return latest_snapshot(spark, run + "/result")
+    log = ChangeLog(spark, run + "/result", ["ano", "mes", "cbo_2002"])
+    keep_current(monthly_occupation_flows(read_stream(spark, data_dir, "job_movements")), log, run + "/checkpoint")
+    return log.table()
 
 
 def streaming_cohort_time_series_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -75,6 +49,6 @@ def streaming_cohort_time_series_job(spark: SparkSession, data_dir: str, state_d
     cohorts = cohorts_from_dir(spark, data_dir)
     run = state_dir or new_run_dir(spark, "streaming_cohort_time_series")
     stream = read_stream(spark, data_dir, "job_movements")
-    run_complete(cohort_series_updates(stream, directory, dictionary, crosswalk, cohorts),
-                 run + "/result", run + "/checkpoint")
-    return latest_snapshot(spark, run + "/result")
+    log = ChangeLog(spark, run + "/result", ["date", "cat"])
+    keep_current(cohort_series_updates(stream, directory, dictionary, crosswalk, cohorts), log, run + "/checkpoint")
+    return log.table()
