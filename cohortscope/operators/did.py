@@ -4,22 +4,30 @@ y = a[unit] + g[period] + effect * d + e. By Frisch-Waugh-Lovell the effect is t
 y on d after both sets of effects are partialled out. Unit effects are removed exactly by
 demeaning within unit (a partitioned window). Period effects then solve the P x P system
 M g = r with M = diag(n_p) - sum_u c_u c_u' / n_u, c_u being unit u's period indicators.
-P is bounded by the calendar, so M is accumulated per partition into a dense P x P partial
-sum, the partials are added up by a distributed aggregate, and only the P x P matrix and the
-P-vectors reach the driver. Many scenarios (treatment definitions) share one M.
+For the months of a calendar M is small: it is added up once from partial sums and serves many
+scenarios (treatment definitions). For long panels, such as daily ones, M is never built:
+conjugate gradients need only products with it, each one pass over the units, so memory grows
+with the periods and not with their square.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscope.functions.stats import Z_95, two_sided_p
+from cohortscope.session import new_run_dir
+from cohortscope.sources import write_parquet_table
 
 RESULT_COLUMNS = ["effect", "std_err", "z", "p_value", "ci_lower", "ci_upper", "n", "n_units", "n_periods"]
+MATRIX_PERIODS = 1000  # up to here M takes 8 MB at most and is built
+PRECISION = 1e-12
 
 
 def _period_index(panel: DataFrame, period: str) -> tuple[DataFrame, int]:
@@ -68,6 +76,66 @@ def _period_matrix(cells: DataFrame, unit: str, n_periods: int) -> np.ndarray:
     return m
 
 
+def _remove_unit_means(units: DataFrame, values: np.ndarray) -> np.ndarray:
+    """M times ``values`` (a row a period): per period, the sum over its units of the value less the unit's mean."""
+    sent = units.sparkSession.sparkContext.broadcast(values)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, total = sent.value, np.zeros(values.shape)
+        for batch in batches:
+            if batch.num_rows:
+                column = batch.column("periods")
+                periods, sizes = column.flatten().to_numpy(), np.diff(column.offsets.to_numpy())
+                own = known[periods]
+                means = np.add.reduceat(own, np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
+                own -= np.repeat(means, sizes, axis=0)
+                for k in range(own.shape[1]):
+                    total[:, k] += np.bincount(periods, own[:, k], len(total))
+        row, col = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(row, pa.int32()), pa.array(col, pa.int32()), pa.array(total[row, col])], ["i", "k", "v"])
+
+    sums = units.mapInArrow(partial, "i int, k int, v double").groupBy("i", "k").agg(F.sum("v").alias("v")).toPandas()
+    sent.unpersist()
+    out = np.zeros(values.shape)
+    out[sums["i"], sums["k"]] = sums["v"]
+    return out
+
+
+def _conjugate_gradients(cells: DataFrame, unit: str, rhs: np.ndarray) -> np.ndarray:
+    """Solve M g = r for every column of ``rhs`` at once, without M.
+
+    Residuals are scaled by the rows of each period, which makes a balanced panel take one step.
+    """
+    units = cells.groupBy(unit).agg(F.collect_list("__p").alias("periods")).select("periods")
+    units = cells.sparkSession.read.parquet(write_parquet_table(units, new_run_dir(cells.sparkSession, "panel-units")))
+    rows = np.zeros(len(rhs))
+    for p, n in cells.groupBy("__p").count().collect():  # one row a period
+        rows[p] = n
+    found, residual = np.zeros(rhs.shape), rhs.copy()
+    scaled = residual / rows[:, None]
+    step, size = scaled.copy(), (residual * scaled).sum(axis=0)
+    enough = PRECISION**2 * size
+    for _ in range(len(rhs)):
+        going = size > enough
+        if not going.any():
+            break
+        product = _remove_unit_means(units, step)
+        length = np.where(going, size / np.where(going, (step * product).sum(axis=0), 1), 0)
+        found += length * step
+        residual -= length * product
+        scaled = residual / rows[:, None]
+        earlier, size = size, np.where(going, (residual * scaled).sum(axis=0), size)
+        step = scaled + np.where(going, size / np.where(going, earlier, 1), 0) * step
+    return found
+
+
+def period_effects(cells: DataFrame, unit: str, rhs: np.ndarray) -> np.ndarray:
+    """The period effects g with M g = r, one column for each of ``rhs``; cells are distinct (unit, __p) rows."""
+    if len(rhs) > MATRIX_PERIODS:
+        return _conjugate_gradients(cells, unit, rhs)
+    return np.linalg.pinv(_period_matrix(cells, unit, len(rhs))) @ rhs
+
+
 def twfe_effects(panel: DataFrame, unit: str, period: str, y: str, treatment: str,
                  scenario_cols: list[str] | None = None, clustered: bool = False) -> DataFrame:
     """Effect of ``treatment`` per scenario with HC1 error (scale n / (n - units - periods)).
@@ -86,9 +154,6 @@ def twfe_effects(panel: DataFrame, unit: str, period: str, y: str, treatment: st
     spark = panel.sparkSession
     base = panel.select(unit, period).distinct()
     index, n_periods = _period_index(base, period)
-    m = _period_matrix(base.join(F.broadcast(index), period), unit, n_periods)
-    m_pinv = np.linalg.pinv(m)
-
     rows = panel.join(F.broadcast(index), period).select(*keys, unit, "__p", F.col(y).cast("double").alias("__y"),
                                                          F.col(treatment).cast("double").alias("__x"))
     wu = Window.partitionBy(*keys, unit)
@@ -102,10 +167,9 @@ def twfe_effects(panel: DataFrame, unit: str, period: str, y: str, treatment: st
         rx, ry = by_scenario.setdefault(k, (np.zeros(n_periods), np.zeros(n_periods)))
         rx[r["__p"]] = r["rx"]
         ry[r["__p"]] = r["ry"]
-    gamma_rows = []
-    for k, (rx, ry) in by_scenario.items():
-        gx, gy = m_pinv @ rx, m_pinv @ ry
-        gamma_rows += [(*k, p, float(gx[p]), float(gy[p])) for p in range(n_periods)]
+    sums = np.array([s for pair in by_scenario.values() for s in pair]).reshape(-1, n_periods).T
+    gamma = period_effects(base.join(F.broadcast(index), period), unit, sums)
+    gamma_rows = [(*k, p, float(gamma[p, 2 * i]), float(gamma[p, 2 * i + 1])) for i, k in enumerate(by_scenario) for p in range(n_periods)]
     key_fields = [T.StructField(c, panel.schema[c].dataType) for c in keys]
     gschema = T.StructType(key_fields + [T.StructField("__p", T.IntegerType()),
                                          T.StructField("__gx", T.DoubleType()), T.StructField("__gy", T.DoubleType())])
@@ -152,15 +216,14 @@ def twfe_multi_effects(panel: DataFrame, unit: str, period: str, y: str, regress
     k = len(regressors)
     base = panel.select(unit, period).distinct()
     index, n_periods = _period_index(base, period)
-    m_pinv = np.linalg.pinv(_period_matrix(base.join(F.broadcast(index), period), unit, n_periods))
     wu = Window.partitionBy(unit)
     cols = regressors + [y]
     rows = panel.join(F.broadcast(index), period).select(unit, "__p", *[F.col(c).cast("double").alias(c) for c in cols])
     for c in cols:
         rows = rows.withColumn(f"__u_{c}", F.col(c) - F.avg(c).over(wu))
     sums = {r["__p"]: r for r in rows.groupBy("__p").agg(*[F.sum(f"__u_{c}").alias(c) for c in cols]).collect()}
-    rhs = np.array([[sums[p][c] if p in sums else 0.0 for c in cols] for p in range(n_periods)])
-    gamma = m_pinv @ rhs
+    rhs = np.array([[sums[p][c] if p in sums else 0.0 for c in cols] for p in range(n_periods)]).reshape(n_periods, k + 1)
+    gamma = period_effects(base.join(F.broadcast(index), period), unit, rhs)
     spark = panel.sparkSession
     gschema = T.StructType([T.StructField("__p", T.IntegerType())]
                            + [T.StructField(f"__g_{c}", T.DoubleType()) for c in cols])
@@ -177,9 +240,9 @@ def twfe_multi_effects(panel: DataFrame, unit: str, period: str, y: str, regress
     gram = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            gram[i, j] = gram[j, i] = moments[f"g{i}_{j}"]
-    b = np.array([moments[f"b{i}"] for i in range(k)])
-    identified = np.array([gram[i, i] > 1e-9 * max(moments[f"s{i}"], 1e-12) for i in range(k)])
+            gram[i, j] = gram[j, i] = moments[f"g{i}_{j}"] or 0.0  # sums over no rows are NULL
+    b = np.array([moments[f"b{i}"] or 0.0 for i in range(k)])
+    identified = np.array([gram[i, i] > 1e-9 * max(moments[f"s{i}"] or 0.0, 1e-12) for i in range(k)])
     keep = np.where(identified)[0]
     beta = np.full(k, np.nan)
     if len(keep) and np.linalg.matrix_rank(gram[np.ix_(keep, keep)]) == len(keep):

@@ -1,6 +1,7 @@
 """Published tables, wages and vintages behind the cohort series, and comparisons over all cohorts and groups."""
 
 import datetime as dt
+import math
 import tempfile
 
 import numpy as np
@@ -101,3 +102,20 @@ def test_intensity_equals_dense_fit_with_clustered_errors(spark):
     error = np.sqrt(6 / 5 * (n - 1) / (n - k) * (scores**2).sum()) / (r @ r)
     assert (found.loc["aug", "effect"], found.loc["aug", "std_err"]) == (pytest.approx(effect), pytest.approx(error))
     assert np.isnan(found.loc["aut", "effect"])
+
+
+def test_totals_are_the_same_for_any_order_of_rows(spark):
+    from cohortscope.plans.exposure import group_totals
+
+    rng = np.random.default_rng(6)
+    rows = [(f"g{i % 3}", float(p), float(p * 0.3), float(p / 7)) for i, p in enumerate(rng.exponential(0.1, 900))]
+    rows += [("inf", float("inf"), 1.0, 0.0), ("inf", 1.0, None, 0.0), ("none", None, None, None)]
+    found = set()
+    for seed in range(4):
+        order = np.random.default_rng(seed).permutation(len(rows))
+        tasks = spark.createDataFrame([rows[i] for i in order], "minor_group string, pct_total double, aug double, aut double")
+        found.add(tuple(sorted(map(str, group_totals(tasks.repartition(seed + 1)).collect()))))
+    assert len(found) == 1
+    totals = {r.minor_group: r.pct_total for r in group_totals(tasks).collect()}
+    assert totals["inf"] == float("inf") and totals["none"] == 0.0
+    assert abs(totals["g0"] - math.fsum(r[1] for r in rows if r[0] == "g0")) < 1e-14

@@ -6,6 +6,9 @@ import math
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from cohortscope.operators import did
 from cohortscope.operators.did import twfe_effects
 from cohortscope.operators.regression import coefficient_table, fit_interaction, trend_band
 
@@ -140,6 +143,32 @@ def test_multi_regressor_twfe_matches_dense_regression(spark):
         assert fit["std_err"] == pytest.approx(math.sqrt(cov[-2 + i, -2 + i]), rel=1e-8)
 
 
+def test_effects_without_a_matrix_match_dense_regression(spark, monkeypatch):
+    monkeypatch.setattr(did, "MATRIX_PERIODS", 1)
+    test_twfe_matches_dummy_regression(spark, 17)
+    test_twfe_scenarios_share_one_system(spark)
+    test_multi_regressor_twfe_matches_dense_regression(spark)
+
+
+def test_long_panel_finds_a_planted_effect(spark):
+    """20,000 periods, units with gaps and with different spans; a dense matrix would take 3.2 GB."""
+    periods = spark.range(20_000).select(F.col("id").cast("int").alias("period"))
+    panel = periods.select("period", F.explode(F.sequence(F.lit(0), F.lit(11))).alias("unit"))
+    panel = panel.where("hash(unit, period) % 5 != 0 and (unit % 3 > 0 or period > 4000)")
+    treated = (F.col("unit") < 4) & (F.col("period") >= 9000)
+    noise = F.pmod(F.hash("period", "unit", F.lit(1)), F.lit(1000)) / 1000.0 - 0.5
+    panel = panel.select("unit", "period", treated.cast("int").alias("d"), (2.5 * treated.cast("int") + F.col("unit") + F.sin("period") * 9 + noise).alias("y"))
+    got = did.twfe_effects(panel, "unit", "period", "y", "d").first()
+    assert got.n_periods == 20_000 and abs(got.effect - 2.5) < 4 * got.std_err < 0.04
+
+
+def test_event_study_of_an_empty_panel(spark):
+    from cohortscope.plans.comparison import did_event_study
+
+    rows = did_event_study(spark.createDataFrame([], "familia string, date date, net_jobs double")).collect()
+    assert len(rows) == 12 and all(r.effect is None and r.n == 0 for r in rows)
+
+
 def test_trend_with_hc1_matches_dense_fit(spark):
     from cohortscope.operators.regression import trend_with_hc1
 

@@ -15,18 +15,25 @@ from cohortscope.plans.extract import movement_extract_job
 from cohortscope.plans.releases import cohort_changes, save_cohorts
 from cohortscope.schemas import COHORT_MEMBERSHIP
 from cohortscope.sources import read_csv
+from cohortscope.sources.folders import complete_subfolders
 from cohortscope.sources.tables import read_release_table, write_release_table
 from cohortscope.streaming import flows as streaming
+from cohortscope.streaming.change_log import ChangeLog, keep_current
 
 
 @pytest.fixture
 def growing(spark, data_root):
-    """A data folder whose movements arrive in two parts, the cut inside a year; returns it and a function that adds the second."""
+    """A data folder whose movements arrive in two parts; returns it and a function that adds the second.
+
+    The parts share times of receipt, and the second also holds earlier rows than the first and rows without a time.
+    """
     source, folder = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="growing-")
     for name in os.listdir(source):
         if name != "job_movements.parquet":
             os.symlink(f"{source}/{name}", f"{folder}/{name}")
-    movements, cut = spark.read.parquet(f"{source}/job_movements.parquet"), F.col("declared_at") < "2022-07-01"
+    movements, cut = spark.read.parquet(f"{source}/job_movements.parquet"), F.col("record_id") % 3 > 0
+    day = F.date_trunc("day", "declared_at").cast("timestamp_ntz")
+    movements = movements.withColumn("declared_at", F.when(cut | (F.col("record_id") % 2 > 0), day))
     movements.where(cut).write.parquet(f"{folder}/job_movements.parquet")
     return folder, lambda: movements.where(~cut).write.mode("append").parquet(f"{folder}/job_movements.parquet")
 
@@ -51,6 +58,17 @@ def test_incremental_merge_goes_on_after_a_stop_and_with_new_rows(spark, growing
         assert rows_of(got.collect()) == rows_of(movement_extract_job(spark, folder).select(got.columns).collect())
 
 
+def test_a_rewritten_file_is_refused(spark, growing):
+    folder, _ = growing
+    store = incremental.ExtractStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.take_in(f"{folder}/job_movements.parquet")
+    (intake,) = store.open_intakes()
+    path = spark.read.parquet(f"{store.root}/intakes/{intake}").first().path.removeprefix("file:")
+    os.utime(path, (1, 1))
+    with pytest.raises(ValueError, match="rewritten"):
+        store.take_in(f"{folder}/job_movements.parquet")
+
+
 def test_batches_push_their_range_to_the_scan(spark, data_root):
     from cohortscope.plans.inputs import load
 
@@ -70,6 +88,36 @@ def test_streams_go_on_with_new_files(spark, growing):
         assert rows_of(got.select("date", "cat", "net_jobs").collect()) == rows_of(flows.series_from_dir(spark, folder).select("date", "cat", "net_jobs").collect())
 
 
+def test_change_log_writes_changes_only_and_survives_stops(spark):
+    """Counts by a key over small files, one a micro-batch; two runs stop after their rows are written."""
+    root, folder = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="log-")
+    log, expected, written = ChangeLog(spark, f"{folder}/out", ["k"], compact_after=3), {}, []
+
+    def run():
+        stream = spark.readStream.schema("k string, v long").option("maxFilesPerTrigger", 1).parquet(root)
+        keep_current(stream.groupBy("k").agg(F.sum("v").alias("v")), log, f"{folder}/checkpoint")
+
+    def stopping(changed, batch_id):
+        ChangeLog.write(log, changed, batch_id)
+        written.append(batch_id)
+        if len(written) in (2, 5):
+            raise RuntimeError("stopped")
+
+    log.write = stopping
+    for i in range(8):
+        rows = [(None, 1), (f"k{i}", i)]
+        spark.createDataFrame(rows, "k string, v long").coalesce(1).write.mode("append").parquet(root)
+        expected |= {None: i + 1, f"k{i}": i}
+        try:
+            run()
+        except Exception:
+            assert dict(map(tuple, log.table().collect())) == expected
+            run()
+        assert dict(map(tuple, log.table().collect())) == expected
+    sizes = [spark.read.parquet(f"{folder}/out/changes/{c}").count() for c in complete_subfolders(spark, f"{folder}/out/changes")]
+    assert sizes == [2] * 10 and complete_subfolders(spark, f"{folder}/out/base")
+
+
 def test_event_study_finds_a_planted_effect_and_no_other(spark):
     """Made-up panels of 60 families; the treated ones gain 5 a month from the start on in the first panel."""
     rng, months = np.random.default_rng(4), [dt.date(2022 + m // 12, m % 12 + 1, 1) for m in range(14)]

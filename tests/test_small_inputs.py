@@ -16,8 +16,8 @@ from cohortscope.plans.extract import movement_extract
 from cohortscope.plans.flows import cohort_time_series, monthly_net_flows
 from cohortscope.plans.incremental import ExtractStore
 from cohortscope.plans.quality import movement_validation
-from cohortscope.streaming.flows import (cohort_series_updates, latest_snapshot, monthly_occupation_flows,
-                                         run_complete)
+from cohortscope.streaming.change_log import ChangeLog, keep_current
+from cohortscope.streaming.flows import cohort_series_updates, monthly_occupation_flows
 
 
 def _df(spark, rows, schema):
@@ -142,17 +142,17 @@ def test_streaming_restart_matches_batch(spark, movement_tables, task_tables):
     movements, directory, dictionary, crosswalk = movement_tables
     folder = tempfile.mkdtemp(prefix="stream-")
     src = os.path.join(folder, "in")
-    out, ckpt = os.path.join(folder, "out"), os.path.join(folder, "ckpt")
+    log, ckpt = ChangeLog(spark, os.path.join(folder, "out"), ["ano", "mes", "cbo_2002"]), os.path.join(folder, "ckpt")
     movements.where(F.col("record_id") <= 3).write.parquet(os.path.join(src, "part1"))
     stream = lambda: spark.readStream.schema(schemas.JOB_MOVEMENTS).option("recursiveFileLookup", "true").parquet(src)
-    run_complete(monthly_occupation_flows(stream()), out, ckpt)
+    keep_current(monthly_occupation_flows(stream()), log, ckpt)
     movements.where(F.col("record_id") > 3).write.parquet(os.path.join(src, "part2"))
-    run_complete(monthly_occupation_flows(stream()), out, ckpt)
-    got = sorted(map(str, latest_snapshot(spark, out).collect()))
+    keep_current(monthly_occupation_flows(stream()), log, ckpt)
+    got = sorted(map(str, log.table().collect()))
     assert got == sorted(map(str, monthly_occupation_flows(movements).collect()))
     cohorts = spark.createDataFrame([("11-1", "top_10"), ("13-2", "bottom_10")], "minor_group string, cat string")
-    out2, ckpt2 = os.path.join(folder, "out2"), os.path.join(folder, "ckpt2")
-    run_complete(cohort_series_updates(stream(), directory, dictionary, crosswalk, cohorts), out2, ckpt2)
+    log2, ckpt2 = ChangeLog(spark, os.path.join(folder, "out2"), ["date", "cat"]), os.path.join(folder, "ckpt2")
+    keep_current(cohort_series_updates(stream(), directory, dictionary, crosswalk, cohorts), log2, ckpt2)
     batch = cohort_time_series(monthly_net_flows(movement_extract(movements, directory, dictionary), directory),
                                crosswalk, cohorts)
-    assert sorted(map(str, latest_snapshot(spark, out2).collect())) == sorted(map(str, batch.collect()))
+    assert sorted(map(str, log2.table().collect())) == sorted(map(str, batch.collect()))
