@@ -1,4 +1,4 @@
-"""Standard normal distribution as JVM expressions (commons-math3 ships with Spark)."""
+"""The normal distribution and exact sums as JVM expressions (commons-math3 ships with Spark)."""
 
 from __future__ import annotations
 
@@ -22,6 +22,13 @@ def two_sided_p(z: Column) -> Column:
     return F.lit(2.0) * normal_cdf(-F.abs(z))
 
 
-def phi_scalar(x: float) -> float:
-    """Phi for Python floats, used inside per-series kernels."""
-    return 0.5 * math.erfc(-x / math.sqrt(2.0))
+def steady_sum(col: Column) -> Column:
+    """The sum of a float column, the same to the last bit however its rows are ordered or dealt out.
+
+    Values are added as decimals with 20 places, which loses nothing that a double of 0.0001 or more holds. A group
+    with infinities, NaN or values from 1e16 on gets the plain sum.
+    """
+    col = col.cast("double")
+    fits = F.abs(col) < 1e16
+    exact = F.sum(F.when(fits, col).cast("decimal(38, 20)")).cast("double")
+    return F.when(F.count_if(col.isNotNull() & ~fits) == 0, exact).otherwise(F.sum(col))

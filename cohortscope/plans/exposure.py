@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortscope.functions.stats import steady_sum
 from cohortscope.functions.text import code_prefix, normalize_key
 from cohortscope.operators.ranking import ordinal_rank, top_k_flag
 from cohortscope.plans.inputs import load
@@ -67,7 +68,7 @@ def task_exposure(statements: DataFrame, soc: DataFrame, usage: DataFrame, modes
     owners = joined.groupBy("task").agg(F.count_distinct("title").alias("n_occ"))
     with_owners = joined.join(owners, "task", "left").withColumn(
         "w", F.try_divide(F.col("pct"), F.col("n_occ").cast("double")))
-    total_w = with_owners.agg(F.sum("w")).first()[0]
+    total_w = with_owners.agg(steady_sum(F.col("w"))).first()[0]
     pct_total = (F.lit(100.0) * F.col("w") / F.lit(total_w)) if total_w else F.lit(None).cast("double")
     return with_owners.select(
         "major_group", "minor_group", "major_title", "title", "task",
@@ -105,11 +106,14 @@ def task_exposure_counts(tasks: DataFrame) -> DataFrame:
 
 
 def group_totals(tasks: DataFrame) -> DataFrame:
-    """Per minor group: summed shares and scores (0 when all are NULL) and aug / aut."""
+    """Per minor group: summed shares and scores (0 when all are NULL) and aug / aut.
+
+    The sums don't depend on the order of rows, so groups that tie in one run tie in every run.
+    """
     g = tasks.groupBy("minor_group").agg(
-        F.coalesce(F.sum("pct_total"), F.lit(0.0)).alias("pct_total"),
-        F.coalesce(F.sum("aug"), F.lit(0.0)).alias("aug"),
-        F.coalesce(F.sum("aut"), F.lit(0.0)).alias("aut"),
+        F.coalesce(steady_sum(F.col("pct_total")), F.lit(0.0)).alias("pct_total"),
+        F.coalesce(steady_sum(F.col("aug")), F.lit(0.0)).alias("aug"),
+        F.coalesce(steady_sum(F.col("aut")), F.lit(0.0)).alias("aut"),
     )
     ratio = (F.when(F.col("aut") != 0, F.col("aug") / F.col("aut"))
              .when(F.col("aug") > 0, F.lit(float("inf")))
