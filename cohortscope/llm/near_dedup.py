@@ -4,6 +4,10 @@ Each distinct text gets a MinHash signature, cut into the keys of a forest of pr
 and key, texts with a long common prefix are neighbours, which links each trie node's texts to its first
 instead of in pairs. The prefix that must match is shortened from its full length until the forest finds a
 similar pair with the wanted probability. Linked texts are then compared exactly, in blocks.
+
+Texts that share half their words, like pages from one template, also meet in the forest and can chain up to one
+large component. Such a component is split before anything is compared: similar texts share one of their rarest
+shingles, so texts that don't, even by way of others, are kept apart.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ SIMILARITY = 0.8
 RECALL = 0.9999
 TREES, DEPTH, DIGIT_BITS = 24, 6, 10
 BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 20
+COUNTED_TEXTS = 20_000  # texts of large components by which shingles are told rare from common
+FILTER_WORDS = 1 << 22  # at most, of eight bytes
 
 _random = np.random.default_rng(20_240_501)
 LETTERS = _random.integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -132,10 +138,9 @@ def chain(batches: Iterator[pa.RecordBatch], digits: int) -> Iterator[pa.RecordB
         yield border(last)
 
 
-def candidate_links(texts: DataFrame, digits: int) -> DataFrame:
-    """(a, b) for texts under the same trie node; every node's texts are connected by them."""
-    spark = texts.sparkSession
-    leaves = texts.select("node", F.posexplode("keys").alias("tree", "key")).select(F.col("tree").cast("long"), "key", "node")
+def candidate_links(leaves: DataFrame, digits: int = DEPTH) -> DataFrame:
+    """(a, b) for nodes under the same trie node, given as (tree, key, node); all nodes under one are connected."""
+    spark = leaves.sparkSession
     # Ties are ordered by text, so even a node with a large share of all texts is spread over partitions.
     ordered = leaves.repartitionByRange("tree", "key", "node").sortWithinPartitions("tree", "key", "node")
     found = written(ordered.mapInArrow(partial(chain, digits=digits), "a long, b long, part long, tree long, key long"), "chains")
@@ -145,11 +150,73 @@ def candidate_links(texts: DataFrame, digits: int) -> DataFrame:
     return links.unionByName(spark.createDataFrame(across, "a long, b long")) if across else links
 
 
-def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches):
-        _, _, grams, offset = shingles(batch.column("text"))
-        sets = [np.unique(grams[a:b]).tobytes() for a, b in zip(offset, offset[1:])]
-        yield batch.select(["component", "node", "members"]).append_column("grams", pa.array(sets, pa.binary()))
+def filter_of(ids: DataFrame, rows: int) -> np.ndarray:
+    """A Bloom filter of the hashes in ``h``: three bits of one word each, some 16 bits a row up to ``FILTER_WORDS``."""
+    words = min(1 << max(rows // 4, 1).bit_length(), FILTER_WORDS)
+    bits = " | ".join(f"shiftleft(1L, cast(shiftrightunsigned(h, {n}) & 63 as int))" for n in (58, 52, 46))
+    found = ids.select(F.expr(f"h & {words - 1}").alias("word"), F.expr(bits).alias("bits")).groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    out = np.zeros(words, np.uint64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint64)
+    return out
+
+
+def in_filter(h: np.ndarray, words: np.ndarray) -> np.ndarray:
+    h = h.astype(np.uint64)
+    a, b, c = (np.uint64(1) << (h >> np.uint64(n) & np.uint64(63)) for n in (58, 52, 46))
+    bits = a | b | c
+    return words[h & np.uint64(len(words) - 1)] & bits == bits
+
+
+def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles of the wanted documents (``__id``), with the other columns of ``wanted``.
+
+    A filter of the wanted ids passes the texts first, so only the shingles of few others are made and exchanged.
+    """
+    words = texts.sparkSession.sparkContext.broadcast(filter_of(wanted.select(F.xxhash64("__id").alias("h")), wanted.count()))
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces([batch.filter(pa.array(in_filter(batch.column("h").to_numpy(), words.value)))]):
+                _, _, grams, offset = shingles(part.column("text"))
+                sets = [np.unique(grams[a:b]).tobytes() for a, b in zip(offset, offset[1:])]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "grams"])
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    made = texts.select("doc_id", "text", F.xxhash64("doc_id").alias("h")).mapInArrow(make, f"doc_id {id_type}, grams binary")
+    return made.join(wanted, F.col("doc_id").eqNullSafe(F.col("__id"))).drop("doc_id", "__id")
+
+
+def split_by_rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """(node, component): texts connected by rare shingles; texts similar to no other may be absent.
+
+    If shingles are put in any one order, two texts that share enough of them share one of their first few. Here
+    those that are common among ``COUNTED_TEXTS`` of the texts come last, so that texts of one template, which share
+    only its words, don't meet.
+    """
+    share = min(1.0, COUNTED_TEXTS / max(sets.count(), 1))
+
+    def all_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(batch.column("grams").to_pylist()), np.int64))], ["gram"])
+
+    counted = sets.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < share * (1 << 20)).select("grams").mapInArrow(all_of, "gram long")
+    common = counted.groupBy("gram").count().where("count > 2").orderBy("gram").toPandas()
+    sent = sets.sparkSession.sparkContext.broadcast((common["gram"].to_numpy(np.int64), common["count"].to_numpy(np.int64)))
+
+    def first_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, times = (np.append(x, 0) for x in sent.value)
+        for batch in pieces(batches, "grams"):
+            firsts = []
+            for own in batch.column("grams").to_pylist():
+                own = np.frombuffer(own, np.int64)
+                at = np.searchsorted(grams[:-1], own)
+                order = np.lexsort((own, np.where(grams[at] == own, times[at], 0)))
+                firsts.append(own[order[: len(own) - int(np.ceil(similarity * len(own) - 1e-3)) + 1]])
+            nodes = np.repeat(batch.column("node").to_numpy(), [len(f) for f in firsts])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts)), pa.array(nodes)], ["key", "node"])
+
+    firsts = sets.select("node", "grams").mapInArrow(first_of, "key long, node long")
+    return connected_components(candidate_links(firsts.select(F.lit(0).cast("long").alias("tree"), "key", "node")))
 
 
 def compare_block(nodes: np.ndarray, members: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +260,8 @@ def compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
                 if len(rows) > 1:
                     yield out()
                 block, rows = key, []
-            rows.append((node, members, side, grams))
+            if not rows or rows[-1][0] != node:  # a repeated document gives its text twice
+                rows.append((node, members, side, grams))
     if len(rows) > 1:
         yield out()
 
@@ -212,20 +280,31 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     signed = written(lowered.mapInArrow(sign, f"doc_id {id_type}, words binary, shingles long, keys array<long>"), "signatures")
     texts = signed.groupBy("words").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("members"), F.any_value("keys").alias("keys"), F.any_value("shingles").alias("shingles"))
     texts = written(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
-    near = connected_components(candidate_links(texts, matched_digits(similarity, recall)))
+    leaves = texts.select("node", F.posexplode("keys").alias("tree", "key")).select(F.col("tree").cast("long"), "key", "node")
+    near = connected_components(candidate_links(leaves, matched_digits(similarity, recall)))
 
     # Bring the linked texts back and compare them, each block of a large component with each other one.
-    near = written(near.join(texts.drop("keys"), "node"), "candidates")
-    sizes = written(near.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "blocks")
-    wanted = near.select("component", "node", "members", F.col("doc_id").alias("__id"))
-    found = lowered.join(wanted, F.col("doc_id").eqNullSafe(F.col("__id"))).select("component", "node", "members", "text")
-    sets = written(found.mapInArrow(shingle_sets, "component long, node long, members long, grams binary"), "shingle-sets").dropDuplicates(["node"])
+    near = written(near.join(texts.select("node", "members", F.col("doc_id").alias("__id")), "node"), "candidates")
+    sets = written(shingle_sets(lowered, near), "shingle-sets")
+
+    def blocks_of(sets: DataFrame) -> DataFrame:
+        blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.octet_length("grams") / 8) / BLOCK_SHINGLES))
+        return written(sets.groupBy("component").agg(blocks.cast("int").alias("blocks")), "blocks")
+
+    sizes = blocks_of(sets)
+    large = sizes.where("blocks > 1")
+    if not large.isEmpty():
+        split = written(sets.join(large, "component", "left_semi"), "large-components")
+        split = split.drop("component").join(split_by_rare_shingles(split, similarity), "node").select(sets.columns)
+        # Components are named by a node of theirs, so the new names clash with no others.
+        sets = written(sets.join(large, "component", "left_anti").unionByName(split), "split-sets")
+        sizes = blocks_of(sets)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     spread = sets.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).select("*", other)
     pairs = spread.select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "members",
                           (F.col("own") > F.col("other")).cast("int").alias("side"), "grams")
     key = ["component", "low", "high"]
-    compared = written(pairs.repartition(*key).sortWithinPartitions(*key).mapInArrow(partial(compare, similarity=similarity), "a long, b long, links long"), "compared")
+    compared = written(pairs.repartition(*key).sortWithinPartitions(*key, "node").mapInArrow(partial(compare, similarity=similarity), "a long, b long, links long"), "compared")
 
     classes = connected_components(compared.select("a", "b"))
     links = compared.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

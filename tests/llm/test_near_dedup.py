@@ -49,6 +49,25 @@ def test_same_as_all_pairs(docs, monkeypatch, block):
     assert result(near_duplicates(docs(rows))) == want
 
 
+def test_pages_of_one_template_are_hardly_compared(docs, monkeypatch):
+    """900 pages share half their shingles; a few are copies with one changed word."""
+    rng = random.Random(11)
+    frame = [f"t{i}" for i in range(80)]
+    rows = [(i, " ".join(frame + [f"u{i}x{j}" for j in range(40)])) for i in range(900)]
+    rows += [(1000 + i, rows[i % 20][1].replace(f"u{i % 20}x{rng.randrange(40)}", "new")) for i in range(60)]
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 100)
+    compared, split = [], near_dedup.split_by_rare_shingles
+
+    def counting(sets, similarity):
+        found = split(sets, similarity)
+        compared.extend(r["count"] for r in found.groupBy("component").count().collect())
+        return found
+
+    monkeypatch.setattr(near_dedup, "split_by_rare_shingles", counting)
+    assert result(near_duplicates(docs(rows))) == expected(rows)
+    assert compared and sum(n * n for n in compared) < len(rows) ** 2 / 500
+
+
 def test_no_rows(docs):
     assert near_duplicates(docs([])).count() == 0
     assert result(near_duplicates(docs([(1, None)]))) == [(1, 1, 0, 1)]
