@@ -3,7 +3,11 @@
 An edit destroys at most eight of a text's eight-byte sequences (q-grams). So where an item of m bytes occurs
 with at most k edits, the document shares at least m - 7 - 8k of them with it, all on neighbouring diagonals
 (position in the document less position in the item). Counting shared q-grams in overlapping bands of
-diagonals leaves few places, which an alignment within the band then confirms. No true match is lost.
+diagonals leaves few places, which an alignment within the band then confirms.
+
+Most text shares a few q-grams with some item. So that they needn't all be counted, counting starts from windows
+that hold many: if the places of an occurrence's shared q-grams are cut into windows, one of them holds at least
+the average number. All q-grams within an item's length of such a window are then counted, so no match is lost.
 """
 
 from __future__ import annotations
@@ -40,6 +44,7 @@ class Items:
     place: np.ndarray
     listed: np.ndarray  # whether a q-gram's hash may be in the index
     dense: int  # shared q-grams that some window of every occurrence holds
+    reach: int  # bytes of the longest possible occurrence
 
 
 def grams_of(data: np.ndarray) -> np.ndarray:
@@ -67,7 +72,7 @@ def index_items(rows: list[tuple], edit_rate: float) -> Items:
     listed = np.zeros(1 << max(16, (16 * len(distinct)).bit_length()), bool)
     listed[slot(distinct, len(listed))] = True
     windows = -(-(sizes + edits) // WINDOW)
-    return Items(list(ids), list(texts), edits, shared, distinct, np.append(starts, len(order)), item[order], place[order], listed, int((-(-shared // windows)).min()))
+    return Items(list(ids), list(texts), edits, shared, distinct, np.append(starts, len(order)), item[order], place[order], listed, int((-(-shared // windows)).min()), int((sizes + edits).max()))
 
 
 def align(item: bytes, region: bytes, most: int) -> tuple[int, int] | None:
@@ -98,11 +103,12 @@ def find_items(data: np.ndarray, starts: np.ndarray, items: Items) -> Iterator[t
     at = np.flatnonzero(items.listed[slot(grams, len(items.listed))])
     if len(at) < items.dense:
         return
-    # Keep the hits of windows that hold enough of them.
-    close = at[items.dense - 1 :] - at[: len(at) - items.dense + 1] < WINDOW
+    # Keep the hits around windows that hold enough of them.
+    close = np.flatnonzero(at[items.dense - 1 :] - at[: len(at) - items.dense + 1] < WINDOW)
     change = np.zeros(len(at) + 1, np.int64)
-    np.add.at(change, np.flatnonzero(close), 1)
-    np.add.at(change, np.flatnonzero(close) + items.dense, -1)
+    first, last = at[close], at[close + items.dense - 1]
+    np.add.at(change, np.searchsorted(at, np.minimum(first, last - items.reach)), 1)
+    np.add.at(change, np.searchsorted(at, np.maximum(last, first + items.reach), "right"), -1)
     at = at[np.cumsum(change[:-1]) > 0]
     doc = np.searchsorted(starts, at, "right") - 1
     within = at + GRAM <= starts[doc + 1]
@@ -144,7 +150,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_
     An item is held if a part of the document turns into it by at most ``edit_rate`` edits per byte (and at
     most one for each eight bytes). Letter case is ignored. Start and end count bytes of the lower-cased UTF-8
     text, the start to within the number of edits. Items that are NULL or shorter than eight bytes say
-    nothing and are left out; NULL texts hold nothing. Repeated rows each give their matches. The benchmark
+    nothing and are left out; NULL texts hold nothing, and long ones are searched whole. Repeated rows each give their matches. The benchmark
     may have any size: it passes the corpus in blocks of ``block_bytes``.
     """
     spark = docs.sparkSession

@@ -47,6 +47,24 @@ def test_same_as_full_alignment(spark, docs, block_bytes):
     assert leaked_items(docs([]), bench).count() == 0 and leaked_items(docs(rows), bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("gap", [8, 9, 11])
+def test_evenly_spaced_edits_in_long_items(spark, docs, gap):
+    """Edits spread over an item leave few q-grams in any one place; one text is very long."""
+    rng = random.Random(gap)
+    letters = "abcdefghijklmnopqrstuvw "
+    items = [(i, "".join(rng.choices(letters, k=200))) for i in range(30)]
+    rows = []
+    for i, item in items:
+        text = list(item)
+        for e in range(16 + i % 2):  # one more than allowed in every second text
+            text[(e + 1) * gap - 1 + i % 4] = "Z"
+        rows.append((i, "".join(rng.choices(letters, k=300_000 if i == 4 else 50)) + "".join(text) + "".join(rng.choices(letters, k=50))))
+    found = leaked_items(docs(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = [(i, i, edits_within(item.encode(), rows[i][1].lower().encode()[-400:])) for i, item in items]
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [w for w in want if w[2] <= 16]
+    assert len(found) >= 15
+
+
 def test_alignment_at_the_edges():
     for item, text in [(b"abcdefgh", b"bcdefgh"), (b"abcdefgh", b"abcdefg"), (b"abcdefgh", b"xxabcdxefghyy"), (b"abcdefgh", b"abcdfgh")]:
         assert align(item, text, 2)[0] == edits_within(item, text) == 1
