@@ -53,15 +53,19 @@ def interaction_coefficients_job(spark: SparkSession, data_dir: str) -> DataFram
     return coefficient_table(spark, _fit(rows, BASELINE, TREATED), TREATED)
 
 
-def slope_difference_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interaction slope and its robust p-value."""
-    coefs = interaction_coefficients_job(spark, data_dir)
-    term = coefs.where(F.col("term") == f"t:cat[T.{TREATED}]").select("coef", "p_value")
+def slope_difference(coefs: DataFrame, other: str = TREATED) -> DataFrame:
+    """The interaction slope of a coefficient table and its p-value; without one, a row of NULLs that says so."""
+    term = coefs.where(F.col("term") == f"t:cat[T.{other}]").select("coef", "p_value")
     found = term.select(F.col("coef").alias("slope_diff"), "p_value", F.lit(True).alias("found"))
-    missing = spark.createDataFrame([(None, None, False)], "slope_diff double, p_value double, found boolean")
+    missing = coefs.sparkSession.createDataFrame([(None, None, False)], "slope_diff double, p_value double, found boolean")
     return found.unionByName(missing).orderBy(F.desc("found")).limit(1)
 
 
+def slope_difference_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interaction slope and its robust p-value."""
+    return slope_difference(interaction_coefficients_job(spark, data_dir))
+
+
 def regression_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics and residual diagnostics of the interaction regression."""
     rows = comparison_rows(cohort_residuals_from_dir(spark, data_dir))

@@ -162,6 +162,41 @@ def test_long_panel_finds_a_planted_effect(spark):
     assert got.n_periods == 20_000 and abs(got.effect - 2.5) < 4 * got.std_err < 0.04
 
 
+def test_robustness_scenarios_and_family_treatment(spark):
+    """Scenarios need six dates on either side; treated families are those whose code starts with 2."""
+    from cohortscope.plans import comparison
+
+    months = [dt.date(2022 + m // 12, m % 12 + 1, 1) for m in range(14)]
+    series = spark.createDataFrame([(d, c, float(i * (c == "top_10") * (i > 7))) for i, d in enumerate(months) for c in ("top_10", "top_10_aug", "bottom_10")],
+                                   "date date, cat string, net_jobs double")
+    found = comparison.did_robustness(series).collect()
+    assert {(r.treated_cat, r.start_date) for r in found} == {(c, d) for c in comparison.ROBUSTNESS_CATS for d in months[6:9]}
+    for r in found:
+        one = comparison.did_estimate(comparison.did_panel(series, (r.treated_cat,), str(r.start_date))).first()
+        assert (r.effect is None) == (one.effect is None) and (one.effect is None or r.effect == pytest.approx(one.effect))
+    start = dt.date.fromisoformat(comparison.DID_START)
+    dates = [dt.date(start.year - 1, m, 1) for m in (1, 2, 3)] + [dt.date(start.year + 1, m, 1) for m in (1, 2, 3)]
+    panel = [(f, d, float(n + i % 3 + (7 if f[0] == "2" and d >= start else 0))) for n, f in enumerate(("2101", "2202", "1201", "3202", "5112")) for i, d in enumerate(dates)]
+    got = comparison.did_family_estimate(spark.createDataFrame(panel, "familia string, date date, net_jobs double")).first()
+    assert got.effect == pytest.approx(7)
+
+
+def test_slope_difference_is_the_interaction_term(spark):
+    from cohortscope.plans import comparison
+
+    rng, rows = np.random.default_rng(2), []
+    for i in range(24):
+        for cat, slope in ((comparison.TREATED, 0.5), (comparison.BASELINE, 0.1)):
+            rows.append((cat, dt.date(2021 + i // 12, i % 12 + 1, 1), float(i), slope * i + rng.normal()))
+    t, g = np.array([r[2] for r in rows]), np.array([r[0] == comparison.TREATED for r in rows], float)
+    beta, cov = _hc1(np.column_stack([np.ones(48), g, t, t * g]), np.array([r[3] for r in rows]))
+    fit = fit_interaction(spark.createDataFrame(rows, "cat string, date date, t double, y double"), "cat", "y", "t", comparison.BASELINE, comparison.TREATED)
+    table = coefficient_table(spark, fit, comparison.TREATED)
+    got, z = comparison.slope_difference(table).first(), beta[3] / math.sqrt(cov[3, 3])
+    assert got.found and got.slope_diff == pytest.approx(beta[3]) and got.p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), rel=1e-4)
+    assert tuple(comparison.slope_difference(table.limit(0)).first()) == (None, None, False)
+
+
 def test_event_study_of_an_empty_panel(spark):
     from cohortscope.plans.comparison import did_event_study
 
@@ -214,3 +249,8 @@ def test_regression_summary_matches_dense_statistics(spark):
     assert got.condition_number == pytest.approx(math.sqrt(eig.max() / eig.min()))
     wald = beta[1:] @ np.linalg.solve(cov[1:, 1:], beta[1:]) / 3
     assert got.f_statistic_hc1 == pytest.approx(wald, rel=1e-8)
+    # The tail of F(3, 36) by adding up its density.
+    x = np.linspace(0, wald, 200_001)
+    density = np.exp(math.lgamma(19.5) - math.lgamma(1.5) - math.lgamma(18)) * (3 / 36) ** 1.5 * np.sqrt(x) * (1 + x / 12) ** -19.5
+    assert got.f_p_value == pytest.approx(1 - float(np.trapezoid(density, x)), abs=1e-6)
+    assert got.omnibus_p_value == pytest.approx(math.exp(-got.omnibus / 2)) and got.omnibus > 0
