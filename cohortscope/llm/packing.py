@@ -25,6 +25,7 @@ from cohortscope.llm.tokens import Encoder, vocabulary_path
 
 SIZES = (256, 512, 1024)
 END_TOKEN = 0
+SPECIAL_TEXT, SPECIAL_TOKEN = "<|endoftext|>", 50_256  # the vocabulary's one special token
 STEP_TOKENS = 65_536
 WAITING = 4096  # remainders held back at once, to choose among
 
@@ -95,6 +96,11 @@ class Packer:
             self.waiting = []
 
 
+def encode_with_special(encoder: Encoder, text: str) -> bytes:
+    """The text's ids, with the special token's own id wherever the text spells it."""
+    return np.array([SPECIAL_TOKEN], "<u4").tobytes().join(map(encoder.encode, text.split(SPECIAL_TEXT))) if SPECIAL_TEXT in text else encoder.encode(text)
+
+
 def pack_partition(batches: Iterator[pa.RecordBatch], path: str, sizes: tuple[int, ...], step_tokens: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     encoder, packer = Encoder(path), Packer(TaskContext.get().partitionId(), sizes, step_tokens)
     end = np.array([END_TOKEN], "<u4").tobytes()
@@ -105,7 +111,7 @@ def pack_partition(batches: Iterator[pa.RecordBatch], path: str, sizes: tuple[in
 
     for batch in pieces(batches):
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            packer.add(doc_id, encoder.encode(text or "") + end)
+            packer.add(doc_id, encode_with_special(encoder, text or "") + end)
         if packer.rows:
             yield out()
     packer.finish()
@@ -118,10 +124,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, sizes: tuple[
 
     ``start`` counts the document's tokens before the piece and ``offset`` the sequence's; ``ids`` holds
     the piece's ids as little-endian 32-bit numbers; ``context`` is the sequence's size and ``step`` the
-    training step it belongs to. Every token is in exactly one piece. NULL and empty texts give the end
-    token alone. Repeated rows are packed once each. Every partition packs its own documents in one pass
-    over the table, so nothing is shuffled, and a lost task is redone by itself. Only ``doc_id`` and
-    ``text`` are read.
+    training step it belongs to. Every token is in exactly one piece. Where a text spells the special token
+    it gets that token's id. NULL and empty texts give the end token alone. Repeated rows are packed once
+    each. Every partition packs its own documents in one pass over the table, so nothing is shuffled, and a
+    lost task is redone by itself. Only ``doc_id`` and ``text`` are read.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import LongType, StructType

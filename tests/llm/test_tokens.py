@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from cohortscope.llm.packing import pack_documents, with_checksum
 from cohortscope.llm.section_tokens import section_tokens
 
-TEXTS = ["the cat sat", "", None, "  two  spaces ", "it's\n\n 12 o'clock \t\nnow", "a b c  d", "é" * 700 + " ñandú 日本語 🙂🙂", "word " * 3000, "x\n" * 50, "\n", "<|endoftext|> a", "a \nb", " lead"] + [f"short text {i} " + "tail " * (i * 7 % 90) for i in range(150)]
+TEXTS = ["the cat sat", "", None, "  two  spaces ", "it's\n\n 12 o'clock \t\nnow", "a b c  d", "é" * 700 + " ñandú 日本語 🙂🙂", "word " * 3000, "x\n" * 50, "\n", "<|endoftext|> a", "a <|endoftext|><|endoftext|>b  <|endoftext|>", "a \nb", " lead"] + [f"short text {i} " + "tail " * (i * 7 % 90) for i in range(150)]
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,8 @@ def tokenizer():
     return t
 
 
-def test_pieces_rebuild_every_document(docs, tokenizer):
+def test_pieces_rebuild_every_document(docs):
+    special = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = pack_documents(docs(list(enumerate(TEXTS)))).collect()
     parts, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -28,7 +29,7 @@ def test_pieces_rebuild_every_document(docs, tokenizer):
         parts[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist(), r.doc_tokens))
         sequences[r.sequence_id].append((r.offset, r.length, r.context, r.step))
     for i, text in enumerate(TEXTS):
-        want = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        want = special.encode(text or "", add_special_tokens=False).ids + [0]
         assert sum((ids for _, ids, _ in sorted(parts[i])), []) == want
         assert {n for _, _, n in parts[i]} == {len(want)}
         assert [s for s, _, _ in sorted(parts[i])] == list(np.cumsum([0] + [len(ids) for _, ids, _ in sorted(parts[i])])[:-1])
