@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortscope.plans import comparison, exposure, flows, movements, refresh
+from cohortscope.plans import comparison, exposure, flows, movements, refresh, series
 from cohortscope.plans.inputs import load
 from cohortscope.operators.regression import all_levels_regression
 from cohortscope.sources.published import publish, published_table
@@ -119,3 +119,17 @@ def test_totals_are_the_same_for_any_order_of_rows(spark):
     totals = {r.minor_group: r.pct_total for r in group_totals(tasks).collect()}
     assert totals["inf"] == float("inf") and totals["none"] == 0.0
     assert abs(totals["g0"] - math.fsum(r[1] for r in rows if r[0] == "g0")) < 1e-14
+
+
+def test_minor_groups_are_ranked_by_their_drift(spark, data_root):
+    """Slopes against a plain fit of each group's adjusted series; rank 1 is the steepest rise."""
+    folder = f"{data_root}/sf0.001"
+    values = {}
+    for r in series.minor_group_chain(spark, folder).panel.collect():
+        if r.net_jobs_dS is not None and r.t is not None:
+            values.setdefault(r.minor_group, []).append((r.t, r.net_jobs_dS))
+    got = {r.minor_group: r for r in series.minor_group_trend_ranking_job(spark, folder).collect()}
+    slopes = {g: np.polyfit(*zip(*v), 1)[0] for g, v in values.items() if len(v) > 2}
+    assert len(slopes) > 5 and all(got[g].slope == pytest.approx(s, rel=1e-6, abs=1e-9) for g, s in slopes.items())
+    ranked = sorted(slopes, key=lambda g: got[g].rank_slope_desc)
+    assert all(slopes[a] >= slopes[b] - 1e-9 for a, b in zip(ranked, ranked[1:])) and got[ranked[0]].rank_slope_desc == 1
