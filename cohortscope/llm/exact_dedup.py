@@ -22,6 +22,7 @@ from cohortscope.llm.tables import corpus_table, pieces, utf8, written
 PRIME = 2**31 - 1
 BASES = (911_382_323, 972_663_749)
 CHUNK_BYTES = 1 << 20
+SHARE = 64  # copies of one text that are compared in one task
 
 
 def chunks(text: Column, size: int) -> Column:
@@ -58,14 +59,17 @@ def hash_chunks(batches: Iterator[pa.RecordBatch], prime: int, bases: tuple[int,
 def differing(texts: DataFrame, groups: DataFrame, key: list[str], chunk_bytes: int) -> DataFrame:
     """(doc_id, text_sha256) of the texts that differ from the text that stays of their group.
 
-    Chunks meet chunks of the same number, so only one of each is held at a time. The side with the
-    texts that stay has one row a key, and Spark may split the other side of a very large group.
+    Chunks meet chunks of the same number, so only one of each is held at a time. The copies of a large
+    group are dealt out in shares of about ``SHARE``, and each share meets its own copy of the text that stays.
     """
+    shares = F.ceil(F.col("size") / SHARE).cast("int")
     parts = texts.join(groups, texts.doc_id.eqNullSafe(groups.doc_id) & (texts.text_sha256 == groups.text_sha256), "inner")
-    parts = written(parts.select(*key, groups.doc_id, groups.text_sha256, "first", F.explode(chunks(F.col("text"), chunk_bytes)).alias("c"))
-                    .select(*key, "doc_id", "text_sha256", "first", "c.chunk", "c.raw"), "copied-texts")
-    first = parts.where("first").dropDuplicates([*key, "chunk"]).withColumnRenamed("raw", "first_raw").select(*key, "chunk", "first_raw")
-    return parts.where("not first").join(first, [*key, "chunk"]).where("raw != first_raw").select("doc_id", "text_sha256").distinct()
+    parts = written(parts.select(*key, groups.doc_id, groups.text_sha256, "first", "row", "size", F.explode(chunks(F.col("text"), chunk_bytes)).alias("c"))
+                    .select(*key, "doc_id", "text_sha256", "first", "row", "size", "c.chunk", "c.raw"), "copied-texts")
+    first = parts.where("first").dropDuplicates([*key, "chunk"]).select(
+        *key, "chunk", F.col("raw").alias("first_raw"), F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    copies = parts.where("not first").withColumn("share", F.pmod(F.xxhash64("row"), shares).cast("int"))
+    return copies.join(first, [*key, "chunk", "share"]).where("raw != first_raw").select("doc_id", "text_sha256").distinct()
 
 
 def exact_duplicates(docs: DataFrame, text: str = "text", normalise=lambda c: c, prime: int = PRIME,
@@ -96,7 +100,7 @@ def exact_duplicates(docs: DataFrame, text: str = "text", normalise=lambda c: c,
         groups = written(prints.groupBy(*key).agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("size"))
                          .where("size > 1"), "groups")
         members = prints.where(F.col("round") == current).join(groups, key).select(
-            *key, "doc_id", "text_sha256", (F.col("row") == F.col("keep.row")).alias("first"))
+            *key, "doc_id", "text_sha256", "row", "size", (F.col("row") == F.col("keep.row")).alias("first"))
         wrong = written(differing(texts, members, key, chunk_bytes), "different-texts")
         if wrong.isEmpty():
             break

@@ -32,3 +32,8 @@ def test_repeated_rows_and_empty_table(docs):
     kept = exact_duplicates(docs([(1, "x"), (1, "x"), (1, "y")])).where("kept").collect()
     assert sorted(r.group_size for r in kept) == [1, 2]
     assert exact_duplicates(docs([])).count() == 0
+
+
+def test_large_group_is_compared_in_shares(docs):
+    rows = [(i, "copy") for i in range(300)] + [(2000 + i, f"{i:04d}") for i in range(12)]
+    assert result(exact_duplicates(docs(rows), prime=3, bases=(1, 1), chunk_bytes=3)) == expected(rows)
