@@ -12,7 +12,7 @@ with the periods and not with their square.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -101,38 +101,44 @@ def _remove_unit_means(units: DataFrame, values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _conjugate_gradients(cells: DataFrame, unit: str, rhs: np.ndarray) -> np.ndarray:
-    """Solve M g = r for every column of ``rhs`` at once, without M.
+def conjugate_gradients(times_matrix: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, rhs: np.ndarray,
+                        precision: float = PRECISION) -> np.ndarray:
+    """Solve M g = r for every column of ``rhs`` at once, given only products with M.
 
-    Residuals are scaled by the rows of each period, which makes a balanced panel take one step.
+    Residuals are scaled by M's diagonal, which makes a balanced panel take one step.
     """
-    units = cells.groupBy(unit).agg(F.collect_list("__p").alias("periods")).select("periods")
-    units = cells.sparkSession.read.parquet(write_parquet_table(units, new_run_dir(cells.sparkSession, "panel-units")))
-    rows = np.zeros(len(rhs))
-    for p, n in cells.groupBy("__p").count().collect():  # one row a period
-        rows[p] = n
     found, residual = np.zeros(rhs.shape), rhs.copy()
-    scaled = residual / rows[:, None]
+    scaled = residual / diagonal[:, None]
     step, size = scaled.copy(), (residual * scaled).sum(axis=0)
-    enough = PRECISION**2 * size
+    enough = precision**2 * size
     for _ in range(len(rhs)):
         going = size > enough
         if not going.any():
             break
-        product = _remove_unit_means(units, step)
+        product = times_matrix(step)
         length = np.where(going, size / np.where(going, (step * product).sum(axis=0), 1), 0)
         found += length * step
         residual -= length * product
-        scaled = residual / rows[:, None]
+        scaled = residual / diagonal[:, None]
         earlier, size = size, np.where(going, (residual * scaled).sum(axis=0), size)
         step = scaled + np.where(going, size / np.where(going, earlier, 1), 0) * step
     return found
 
 
+def _long_period_effects(cells: DataFrame, unit: str, rhs: np.ndarray) -> np.ndarray:
+    """The period effects without building M."""
+    units = cells.groupBy(unit).agg(F.collect_list("__p").alias("periods")).select("periods")
+    units = cells.sparkSession.read.parquet(write_parquet_table(units, new_run_dir(cells.sparkSession, "panel-units")))
+    rows = np.zeros(len(rhs))
+    for p, n in cells.groupBy("__p").count().collect():  # one row a period
+        rows[p] = n
+    return conjugate_gradients(lambda v: _remove_unit_means(units, v), rows, rhs)
+
+
 def period_effects(cells: DataFrame, unit: str, rhs: np.ndarray) -> np.ndarray:
     """The period effects g with M g = r, one column for each of ``rhs``; cells are distinct (unit, __p) rows."""
     if len(rhs) > MATRIX_PERIODS:
-        return _conjugate_gradients(cells, unit, rhs)
+        return _long_period_effects(cells, unit, rhs)
     return np.linalg.pinv(_period_matrix(cells, unit, len(rhs))) @ rhs
 
 

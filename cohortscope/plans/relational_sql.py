@@ -260,3 +260,56 @@ SELECT date, CAST(cat = 'top_10_aug' AS INT) AS treated, AVG(net_jobs) AS mean_n
        CAST(COUNT(*) AS BIGINT) AS n_units
 FROM series WHERE date < DATE '2023-01-01' GROUP BY 1, 2
 """
+
+# How each occupation reaches US minor groups, and their mean exposure.
+OCCUPATIONS = f"""
+xwo AS (SELECT {_strip_accents('cbo_subgroup')} AS label, onet_code FROM occupation_crosswalk),
+codes AS (SELECT DISTINCT cbo_2002, {_clean('descricao_subgrupo_principal')} AS label FROM occupation_directory),
+occ AS (
+  SELECT cbo_2002, COUNT(minor_group) AS n_groups, AVG(pct_total) AS pct_total, AVG(aug) AS aug, AVG(aut) AS aut
+  FROM (SELECT DISTINCT c.cbo_2002, g.minor_group, g.pct_total, g.aug, g.aut
+        FROM codes c LEFT JOIN xwo ON xwo.label = c.label LEFT JOIN ge g ON g.minor_group = xwo.onet_code)
+  GROUP BY cbo_2002)
+"""
+
+OCCUPATION_EXPOSURE_SQL = _with(TASKS, GROUPS, OCCUPATIONS) + "SELECT * FROM occ"
+
+MUNICIPALITY_EXPOSURE_SQL = _with(TASKS, GROUPS, OCCUPATIONS) + """
+, moved AS (SELECT *, make_date(ano, mes, 1) < DATE '2023-01-01' AS early, make_date(ano, mes, 1) AS date
+          FROM job_movements WHERE ano IS NOT NULL AND mes BETWEEN 1 AND 12 AND saldo_movimentacao <> 0),
+months AS (SELECT COUNT(DISTINCT date) FILTER (WHERE early) AS n_before,
+                  COUNT(DISTINCT date) FILTER (WHERE NOT early) AS n_after FROM moved),
+base AS (SELECT m.id_municipio AS town, COUNT(*) AS hirings, AVG(o.pct_total) AS pct_total, AVG(o.aug) AS aug, AVG(o.aut) AS aut
+         FROM moved m JOIN occ o ON o.cbo_2002 = m.cbo_2002
+         WHERE early AND saldo_movimentacao > 0 AND o.n_groups > 0 GROUP BY 1),
+net AS (SELECT id_municipio, SUM(CASE WHEN early THEN saldo_movimentacao ELSE 0 END) AS b,
+               SUM(CASE WHEN early THEN 0 ELSE saldo_movimentacao END) AS a FROM moved GROUP BY 1)
+SELECT n.id_municipio, COALESCE(h.hirings, 0) AS base_hirings, h.pct_total, h.aug, h.aut,
+       n.b / NULLIF(n_before, 0) AS net_jobs_before, n.a / NULLIF(n_after, 0) AS net_jobs_after
+FROM net n CROSS JOIN months LEFT JOIN base h ON h.town IS NOT DISTINCT FROM n.id_municipio
+"""
+
+# Single movements of each cohort, once a cohort.
+COHORT_MOVEMENTS = """
+reach AS (SELECT DISTINCT c.cbo_2002, k.cat FROM codes c JOIN xwo ON xwo.label = c.label
+          JOIN coh k ON k.minor_group = xwo.onet_code),
+cm AS (SELECT m.*, r.cat, make_date(ano, mes, 1) AS date, sign(saldo_movimentacao) AS way
+       FROM job_movements m JOIN reach r ON r.cbo_2002 = m.cbo_2002
+       WHERE ano IS NOT NULL AND mes BETWEEN 1 AND 12 AND saldo_movimentacao <> 0)
+"""
+
+COHORT_CHANGE_BREAKDOWN_SQL = _with(TASKS, GROUPS, OCCUPATIONS, COHORT_MOVEMENTS) + """
+, parts AS (""" + " UNION ALL ".join(
+    f"SELECT cat, date, way, '{column}' AS attribute, {value} AS value FROM cm" for column, value in [
+        ("idade", "CAST(CAST(floor(idade / 5) * 5 AS INT) AS VARCHAR)"), *[(c, c) for c in (
+            "sexo", "grau_instrucao", "categoria", "tipo_estabelecimento", "tipo_movimentacao")]]) + """),
+days AS (SELECT cat, NULLIF(COUNT(DISTINCT date) FILTER (WHERE date < DATE '2023-01-01'), 0) AS n_before,
+                NULLIF(COUNT(DISTINCT date) FILTER (WHERE date >= DATE '2023-01-01'), 0) AS n_after FROM cm GROUP BY cat),
+names AS (SELECT nome_coluna, chave, MIN(valor) AS label FROM code_dictionary
+          WHERE id_tabela = 'microdados_movimentacao' GROUP BY ALL),
+sums AS (SELECT cat, attribute, value, SUM(CASE WHEN date < DATE '2023-01-01' THEN way ELSE 0 END) AS b,
+                SUM(CASE WHEN date < DATE '2023-01-01' THEN 0 ELSE way END) AS a FROM parts GROUP BY ALL)
+SELECT s.cat, s.attribute, s.value, CASE WHEN s.attribute <> 'idade' THEN n.label END AS label,
+       s.b / n_before AS net_before, s.a / n_after AS net_after, s.a / n_after - s.b / n_before AS change
+FROM sums s JOIN days USING (cat) LEFT JOIN names n ON n.nome_coluna = s.attribute AND n.chave = s.value
+"""

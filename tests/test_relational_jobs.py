@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortscope.plans import comparison, exposure, extract, flows, incremental, quality, series
+from cohortscope.plans import comparison, exposure, extract, flows, incremental, movements, occupations, quality, series
 from cohortscope.plans import relational_sql as sql
 from comparison import diff, duck
 
@@ -29,6 +29,9 @@ JOBS = [
     ("interpolate_linear", series.interpolate_linear_job, sql.INTERPOLATE_LINEAR_SQL, 10),
     ("did_panel", comparison.did_panel_job, sql.DID_PANEL_SQL, 10),
     ("did_pre_trends", comparison.did_pre_trends_job, sql.DID_PRE_TRENDS_SQL, 7),
+    ("occupation_exposure", occupations.occupation_exposure_job, sql.OCCUPATION_EXPOSURE_SQL, 7),
+    ("municipality_exposure", occupations.municipality_exposure_job, sql.MUNICIPALITY_EXPOSURE_SQL, 7),
+    ("cohort_change_breakdown", movements.cohort_change_breakdown_job, sql.COHORT_CHANGE_BREAKDOWN_SQL, 7),
 ]
 
 
