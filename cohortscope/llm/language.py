@@ -22,7 +22,6 @@ from cohortscope.llm.tables import corpus_table, pieces, utf8, written
 DIMENSIONS = 4096
 CENTRES = 3
 FIT_ROWS = 400  # documents a language whose vectors shape its centres
-SCORED_ROWS = 20_000  # labelled documents whose scores tell what is usual at each length
 FAR = 0.2  # a text is far if its score is under this share of the usual one
 LEAST_BYTES = 64  # shorter texts say too little to be far from anything
 UNDETERMINED = "und"
@@ -80,7 +79,7 @@ def fit_languages(labelled: DataFrame, centres: int = CENTRES, fit_rows: int = F
     """Learn from the ``text`` and ``lang`` of labelled rows; rows without either are left out.
 
     Rarity is counted over all rows. The centres of a language are shaped by ``fit_rows`` of its
-    different texts, and the usual scores by ``SCORED_ROWS`` of all, both chosen by their hash.
+    different texts, chosen by their hash; the usual scores come from all rows.
     """
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
 
@@ -111,7 +110,7 @@ def fit_languages(labelled: DataFrame, centres: int = CENTRES, fit_rows: int = F
     rows.sort()
     table = np.array([np.frombuffer(r["centre"], np.float32) for r in rows], np.float32).reshape(-1, DIMENSIONS)
     known = Languages([r["lang"] for r in rows], table, rarity, np.zeros(64))
-    known.lowest = lowest_scores(labelled, known, SCORED_ROWS / max(seen[-1], 1))
+    known.lowest = lowest_scores(labelled, known)
     return known
 
 
@@ -119,10 +118,9 @@ def length_band(octets: Column) -> Column:
     return F.floor(F.log2(F.greatest(octets, F.lit(1)))).cast("int")
 
 
-def lowest_scores(labelled: DataFrame, languages: Languages, share: float) -> np.ndarray:
+def lowest_scores(labelled: DataFrame, languages: Languages) -> np.ndarray:
     """``FAR`` of the median score of labelled texts of each length; lengths with few texts lie between their neighbours."""
-    some = labelled.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20))
-    scored = identify(some.select(F.octet_length("text").alias("doc_id"), "text"), languages).where("score > 0")
+    scored = identify(labelled.select(F.octet_length("text").alias("doc_id"), "text"), languages).where("score > 0")
     usual = scored.groupBy(length_band(F.col("doc_id")).alias("band")).agg(F.percentile_approx("score", 0.5, 10_000).alias("median"), F.count("*").alias("rows")).where("rows >= 10").orderBy("band").collect()
     out = np.zeros(64)
     if usual:

@@ -37,6 +37,15 @@ def test_texts_without_letters_and_far_texts(spark, docs):
     assert got[6][1] != "und" and [g[1] for g in got[7:]] == ["en", "en"]
 
 
+def test_rare_lengths_have_their_own_threshold(spark):
+    """Twelve long texts among 60,000 short ones, all made up for this test."""
+    short = spark.range(60_000).select(F.concat(F.lit("the cat and the dog "), F.col("id") % 900).alias("text"), F.lit("en").alias("lang"))
+    words = "people went home when their house under that old bridge was on fire again".split()
+    long = spark.createDataFrame([(" ".join(random.Random(i).choices(words, k=400)), "en") for i in range(12)], short.schema)
+    lowest = fit_languages(short.unionAll(long)).lowest
+    assert lowest[6] > 0 and lowest[11] > 0 and abs(lowest[6] - lowest[11]) > 1e-4
+
+
 def test_nothing_learned(docs, spark):
     none = fit_languages(spark.createDataFrame([], "text string, lang string"))
     assert [r.lang_pred for r in identify(docs([(1, "a b c")]), none).collect()] == ["und"]
