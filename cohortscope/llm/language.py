@@ -12,16 +12,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.llm.tables import corpus_table, pieces, utf8, written
+from cohortscope.llm.tables import corpus_table, pieces, utf8
 
 DIMENSIONS = 4096
 CENTRES = 3
-FIT_ROWS = 400  # documents a language whose vectors shape its centres
+STEPS = 10  # times that every text goes to its nearest centre and the centres move
+UNIT = 1 << 20  # vectors are added up in whole parts of this, so their order doesn't matter
 FAR = 0.2  # a text is far if its score is under this share of the usual one
 LEAST_BYTES = 64  # shorter texts say too little to be far from anything
 UNDETERMINED = "und"
@@ -55,37 +56,58 @@ def vectors(column: pa.Array) -> np.ndarray:
     return out
 
 
+def small_pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Pieces whose vectors take 16 MB at most, however short the texts."""
+    for batch in pieces(batches, most=1 << 20):
+        yield from (batch.slice(low, rows) for low in range(0, batch.num_rows, rows))
+
+
 def weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     out = np.log1p(counts) * rarity
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
 
-def clusters(x: np.ndarray, k: int, steps: int = 10) -> np.ndarray:
-    """Spherical k-means from spread-out starting rows; fewer centres for fewer distinct rows."""
-    centres = x[:1]
-    while len(centres) < min(k, len(x)):
-        nearest = (x @ centres.T).max(axis=1)
-        if nearest.min() > 1 - 1e-6:
-            break
-        centres = np.vstack([centres, x[nearest.argmin()]])
-    for _ in range(steps):
-        own = (x @ centres.T).argmax(axis=1)
-        sums = np.vstack([x[own == i].sum(axis=0) if (own == i).any() else centres[i] for i in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centres
+def moved_centres(labelled: DataFrame, names: list[str], rarity: np.ndarray, k: int, centres: np.ndarray | None = None) -> np.ndarray:
+    """One step of spherical k-means over all labelled texts: the mean direction of those nearest to each centre.
 
-
-def fit_languages(labelled: DataFrame, centres: int = CENTRES, fit_rows: int = FIT_ROWS) -> Languages:
+    There are ``k`` centres for each of ``names``, in order; one without texts is zero. Without ``centres`` the texts
+    are dealt out by their hash.
+    """
+    model = labelled.sparkSession.sparkContext.broadcast((pa.array(names, pa.string()), rarity, centres))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, rarity, centres = model.value
+        sums = np.zeros((len(known) * k, DIMENSIONS))
+        for batch in small_pieces(batches):
+            x = weighted(vectors(batch.column("text")), rarity)
+            language = pc.index_in(batch.column("lang"), known).to_numpy()
+            if centres is None:
+                nearest = batch.column("start").to_numpy()
+            else:
+                nearest = (x @ centres.T).reshape(len(x), -1, k)[np.arange(len(x)), language].argmax(axis=1)
+            own = language * k + nearest
+            for i in np.unique(own):
+                sums[i] += np.rint(x[own == i] * UNIT).sum(axis=0, dtype=np.float64)
+        place = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.flat[place])], ["place", "total"])
+
+    texts = labelled.select("text", "lang", F.pmod(F.xxhash64("text"), F.lit(k)).alias("start"))
+    found = texts.mapInArrow(add_up, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    sums = np.zeros((len(names) * k, DIMENSIONS))
+    sums.flat[found["place"].to_numpy()] = found["total"].to_numpy()
+    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+
+
+def fit_languages(labelled: DataFrame, centres: int = CENTRES) -> Languages:
     """Learn from the ``text`` and ``lang`` of labelled rows; rows without either are left out.
 
-    Rarity is counted over all rows. The centres of a language are shaped by ``fit_rows`` of its
-    different texts, chosen by their hash; the usual scores come from all rows.
+    Rarity, centres and usual scores all come from every row.
     """
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, rows = np.zeros(DIMENSIONS, np.int64), 0
-        for batch in pieces(batches, most=1 << 20):
+        for batch in small_pieces(batches):
             seen += (vectors(batch.column("text")) > 0).sum(axis=0)
             rows += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(range(DIMENSIONS + 1), pa.int32()), pa.array([*seen, rows], pa.int64())], ["dimension", "rows"])
@@ -94,22 +116,16 @@ def fit_languages(labelled: DataFrame, centres: int = CENTRES, fit_rows: int = F
     seen = np.array([found.get(i, 0) for i in range(DIMENSIONS + 1)], np.float64)
     rarity = (np.log((1 + seen[-1]) / (1 + seen[:-1])) + 0.1).astype(np.float32)
 
-    # Hashes are spread evenly, so a share of their range holds some four times the texts wanted of a language,
-    # whatever its size, and only those are numbered.
-    keys = written(labelled.select("lang", F.xxhash64("text").alias("key")), "text-keys")
-    shares = keys.groupBy("lang").agg((F.lit(4.0 * fit_rows) / F.approx_count_distinct("key")).alias("share"))
-    few = keys.join(F.broadcast(shares), "lang").where(F.col("key") / 2.0**64 + 0.5 <= F.col("share")).select("lang", "key").distinct()
-    chosen = few.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).where(F.col("n") <= fit_rows).select("lang", "key")
-    sample = labelled.withColumn("key", F.xxhash64("text")).join(F.broadcast(written(chosen, "fit-rows")), ["lang", "key"], "left_semi").dropDuplicates(["lang", "key"])
-
-    def shape(rows: pd.DataFrame) -> pd.DataFrame:
-        found = clusters(weighted(vectors(pa.array(rows["text"], pa.string())), rarity), centres)
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": [c.astype(np.float32).tobytes() for c in found]})
-
-    rows = sample.select("lang", "text").groupBy("lang").applyInPandas(shape, "lang string, centre binary").collect()
-    rows.sort()
-    table = np.array([np.frombuffer(r["centre"], np.float32) for r in rows], np.float32).reshape(-1, DIMENSIONS)
-    known = Languages([r["lang"] for r in rows], table, rarity, np.zeros(64))
+    names = sorted(r.lang for r in labelled.select("lang").distinct().collect())
+    table = np.zeros((0, DIMENSIONS), np.float32)
+    if names:
+        table = moved_centres(labelled, names, rarity, centres)
+        for _ in range(STEPS):
+            before, table = table, moved_centres(labelled, names, rarity, centres, table)
+            if np.array_equal(before, table):
+                break
+    used = table.any(axis=1)
+    known = Languages([n for n, u in zip(np.repeat(names, centres).tolist(), used) if u], table[used], rarity, np.zeros(64))
     known.lowest = lowest_scores(labelled, known)
     return known
 
@@ -142,7 +158,7 @@ def identify(docs: DataFrame, languages: Languages) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.value
-        for batch in pieces(batches, most=1 << 20):
+        for batch in small_pieces(batches):
             scores = np.zeros((batch.num_rows, 1)) if not known.names else weighted(vectors(batch.column("text")), known.rarity) @ known.centres.T
             letters = batch.column("letters").to_numpy(zero_copy_only=False) & bool(known.names)
             best = scores.argmax(axis=1)

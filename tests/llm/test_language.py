@@ -37,6 +37,13 @@ def test_texts_without_letters_and_far_texts(spark, docs):
     assert got[6][1] != "und" and [g[1] for g in got[7:]] == ["en", "en"]
 
 
+def test_every_labelled_text_counts(spark, docs):
+    """One text among 3,000, made up for this test, is the only one with its words; they still belong to its language."""
+    rows = [(f"the cat {i} and the dog {i % 7} " * 3, "en") for i in range(3000)] + [(f"le chien {i} et le chat", "fr") for i in range(3000)]
+    known = fit_languages(spark.createDataFrame([*rows, ("zyx wvu qpo " * 9, "fr")], "text string, lang string"))
+    assert [r.lang_pred for r in identify(docs([(1, "zyx wvu qpo"), (2, "le chat"), (3, "the dog")]), known).orderBy("doc_id").collect()] == ["fr", "fr", "en"]
+
+
 def test_rare_lengths_have_their_own_threshold(spark):
     """Twelve long texts among 60,000 short ones, all made up for this test."""
     short = spark.range(60_000).select(F.concat(F.lit("the cat and the dog "), F.col("id") % 900).alias("text"), F.lit("en").alias("lang"))
