Incremental extract: read the declarations once for all batches

Symptom: incremental_extract_merge read the movement table again for every yearly batch, and once more to find the years.
Evidence: On 4.85 million declarations (0.11 GB) it read 47.9 million rows; the scan of a single batch read all 4.85 million, since Spark doesn't push filters on times without zone into Parquet files.
Fix: One pass adds the declarations up by group and year of receipt and writes a folder for each year; each batch then reads its own folder, and its sums aren't cached or added up again before the merge.
Effect: at 1 GB of input CPU 1066 -> 993 s, shuffle 1.98 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 0.85 GB, longest task 6 -> 16 s, peak JVM execution memory of a task 336 -> 570 MB; at 6 GB of input CPU 2720 -> 2406 s, shuffle 8.63 -> 9.45 GB, spill 0.00 -> 0.00 GB, read 24.47 -> 4.14 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 994 -> 879 s, shuffle 1.77 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 0.81 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 302 -> 537 MB.

@@ -40,9 +40,10 @@ STATE_SCHEMA = ("ano int, mes int, cbo_2002 string, categoria string, grau_instr
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def aggregate_batch(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(*GROUP_KEYS).agg(F.sum("saldo_movimentacao").alias("saldo_sum"),
-                                          F.count("saldo_movimentacao").alias("saldo_n"))
+def aggregate_batch(batch: DataFrame, *apart: F.Column) -> DataFrame:
+    """Sums and counts of non-null values by the seven keys, and by the columns to keep ``apart`` if any."""
+    return batch.groupBy(*GROUP_KEYS, *apart).agg(F.sum("saldo_movimentacao").alias("saldo_sum"),
+                                                  F.count("saldo_movimentacao").alias("saldo_n"))
 
 
 def _year_token(year) -> str:
@@ -81,7 +82,10 @@ class ExtractStore:
         return state
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
-        """Upsert one batch, whatever its rows' times of receipt; False when a batch of that name was merged before."""
+        """Upsert one batch, whatever its rows' times of receipt; False when a batch of that name was merged before.
+
+        The batch holds declarations, or the sums that ``aggregate_batch`` made of them.
+        """
         if "__" in batch_id or "/" in batch_id or ":" in batch_id:
             raise ValueError("batch ids may not contain '__', '/' or ':'")
         commits = self._commits()
@@ -89,7 +93,8 @@ class ExtractStore:
             return False
         years = self._years(commits[-1] if commits else None)
         attempt = f"{len(commits) + 1:08d}__{batch_id}__{uuid.uuid4().hex[:8]}"
-        incoming = aggregate_batch(batch).persist()
+        summed = "saldo_sum" in batch.columns
+        incoming = batch.drop("declared_at") if summed else aggregate_batch(batch).persist()
         touched = [r[0] for r in incoming.select("ano").distinct().collect()]
         merged = incoming
         for year in touched:
@@ -98,7 +103,8 @@ class ExtractStore:
         merged = (merged.groupBy(*GROUP_KEYS)
                   .agg(F.sum("saldo_sum").alias("saldo_sum"), F.sum("saldo_n").alias("saldo_n")))
         version_dir = write_parquet_table(merged, f"{self.root}/years/{attempt}", partition_by=["ano"])
-        incoming.unpersist()
+        if not summed:
+            incoming.unpersist()
         years |= {_year_token(y): f"{version_dir}/ano={_year_token(y)}" for y in touched}
         write_note(self.spark, f"{self.root}/commits", attempt, json.dumps(years))
         return True
@@ -129,11 +135,21 @@ class ExtractStore:
     def merge_intake(self, intake: str) -> None:
         """Merge an intake's rows, a year of receipt at a time, and offer the last batch twice."""
         paths = [r.path for r in self.spark.read.parquet(f"{self.root}/intakes/{intake}").select("path").toLocalIterator()]
-        batches = received_batches(self.spark.read.schema(INPUT_TABLES["job_movements"]).parquet(*paths))
+        batches = received_batches(self._summed_by_receipt(self.spark.read.schema(INPUT_TABLES["job_movements"]).parquet(*paths)))
         for name, batch in batches + batches[-1:]:
             self.merge(f"{intake}-{name}", batch)
         write_note(self.spark, f"{self.root}/finished", intake, "")
 
+    def _summed_by_receipt(self, movements: DataFrame) -> DataFrame:
+        """The sums of each year of receipt, with that year's first day as ``declared_at``.
+
+        Written in one pass over the declarations, with a folder for each year. Spark can't skip parts of a Parquet
+        file by a time without zone, so batches cut from the declarations would each read all of them.
+        """
+        sums = aggregate_batch(movements, F.trunc("declared_at", "year").alias("declared_at"))
+        path = write_parquet_table(sums, new_run_dir(self.spark, "received"), partition_by=["declared_at"])
+        return self.spark.read.schema(sums.schema).parquet(path)
+
     def extract(self, directory: DataFrame, dictionary: DataFrame) -> DataFrame:
         """The stored extract with labels, as the batch extract job returns it."""
         state = self.current()

@@ -14,7 +14,7 @@ from cohortscope import schemas
 from cohortscope.plans.exposure import cohort_membership, group_exposure, task_exposure
 from cohortscope.plans.extract import movement_extract
 from cohortscope.plans.flows import cohort_time_series, monthly_net_flows
-from cohortscope.plans.incremental import ExtractStore
+from cohortscope.plans.incremental import ExtractStore, incremental_extract_merge_job
 from cohortscope.plans.quality import movement_validation
 from cohortscope.streaming.change_log import ChangeLog, keep_current
 from cohortscope.streaming.flows import cohort_series_updates, monthly_occupation_flows
@@ -138,6 +138,27 @@ def test_incremental_store_replay_and_failure(spark, movement_tables):
     assert sorted(map(str, store.extract(directory, dictionary).collect())) == want
 
 
+def test_incremental_job_reads_declarations_once(spark, movement_tables, monkeypatch):
+    """Rows received in three years and at unknown times, every row twice: each batch reads the folder of its own year."""
+    movements, directory, dictionary, _ = movement_tables
+    folder, plans, merge = tempfile.mkdtemp(prefix="declared-"), [], ExtractStore.merge
+    received = F.when(F.col("record_id") % 4 > 0, F.make_timestamp_ntz(F.col("record_id") % 4 + 2020, *map(F.lit, (12, 31, 23, 59, 59))))
+    movements = movements.withColumn("declared_at", received)
+    movements = movements.union(movements)
+    for name, table in (("job_movements", movements), ("occupation_directory", directory), ("code_dictionary", dictionary)):
+        table.write.parquet(f"{folder}/{name}.parquet")
+
+    def watched(self, batch_id, batch):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        return merge(self, batch_id, batch)
+
+    monkeypatch.setattr(ExtractStore, "merge", watched)
+    got = sorted(map(str, incremental_extract_merge_job(spark, folder).collect()))
+    assert got == sorted(map(str, movement_extract(movements, directory, dictionary).collect()))
+    assert len(plans) == 4 and not any("job_movements" in p for p in plans)
+    assert all("PartitionFilters: [" in p and "declared_at" in p.split("PartitionFilters: [")[1].split("]")[0] for p in plans)
+
+
 def test_streaming_restart_matches_batch(spark, movement_tables, task_tables):
     movements, directory, dictionary, crosswalk = movement_tables
     folder = tempfile.mkdtemp(prefix="stream-")
