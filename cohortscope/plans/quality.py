@@ -28,14 +28,20 @@ def classify_movements(movements: DataFrame, directory: DataFrame) -> DataFrame:
 def deduplicate_records(valid: DataFrame) -> DataFrame:
     """One row per record_id with ``copies``, the number of copies received.
 
-    One aggregate does both jobs: first(struct) keeps one whole copy and count tallies the
-    rest. Both are partial aggregates, so a record received many times collapses map-side
-    instead of gathering its copies in one task.
+    first(struct) sorts the rows it gets. Copies are few, so sorting before the exchange as well would only hold
+    a whole input split in each task; rows are dealt out by id first and sorted once, in the smaller parts after it.
+    Only ids with over a thousandth of the rows, which would all meet in one task, collapse before the exchange.
     """
     cols = [c for c in valid.columns if c != "record_id"]
-    return (valid.groupBy("record_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.first(F.struct(*cols)).alias("__row"))
-            .select("record_id", "__row.*", "copies"))
+    frequent = [i for i in valid.stat.freqItems(["record_id"], 0.001).first()[0] or [] if i is not None]
+    often = F.col("record_id").isNull() | F.col("record_id").isin(frequent)
+
+    def collapsed(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("record_id")
+                .agg(F.count(F.lit(1)).alias("copies"), F.first(F.struct(*cols)).alias("__row"))
+                .select("record_id", "__row.*", "copies"))
+
+    return collapsed(valid.where(~often).repartition("record_id")).unionByName(collapsed(valid.where(often)))
 
 
 def repeat_reports(deduplicated: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ def movement_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean rows, then the quarantine table; return the quarantine rows.
 
     The clean table is written first and the repeat reports are read back from it, so the
-    movement table is shuffled once (for de-duplication) however the two outputs are used.
+    movement rows are shuffled once (for de-duplication) however the two outputs are used.
     """
     movements, directory = load(spark, data_dir, "job_movements", "occupation_directory")
     rows = classify_movements(movements, directory)

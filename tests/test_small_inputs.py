@@ -15,7 +15,7 @@ from cohortscope.plans.exposure import cohort_membership, group_exposure, task_e
 from cohortscope.plans.extract import movement_extract
 from cohortscope.plans.flows import cohort_time_series, monthly_net_flows
 from cohortscope.plans.incremental import ExtractStore, incremental_extract_merge_job
-from cohortscope.plans.quality import movement_validation
+from cohortscope.plans.quality import deduplicate_records, movement_validation
 from cohortscope.streaming.change_log import ChangeLog, keep_current
 from cohortscope.streaming.flows import cohort_series_updates, monthly_occupation_flows
 
@@ -124,6 +124,19 @@ def test_validation_reasons_and_clean_rows(spark, movement_tables):
     assert [(r.record_id, r.copies) for r in clean.collect()] == [(7, 2)]
 
 
+def test_records_are_sorted_after_they_are_dealt_out(spark):
+    """Copies may differ, and rows without an id are copies of each other. Record 9 has most of the second table's rows."""
+    rows = [(1, "a", 1.0), (2, "b", None), (2, "c", 2.0), (2, "c", 2.0), (None, "d", 3.0), (None, None, 4.0), (0, "e", 5.0), (3, None, None)]
+    many = [(i, "f", 0.5) for i in range(10, 3000)] + [(9, "g", 1.5)] * 4000
+    for table, copies in ((rows, {1: 1, 2: 3, None: 2, 0: 1, 3: 1}), (many, {9: 4000} | dict.fromkeys(range(10, 3000), 1)), ([], {})):
+        found = deduplicate_records(spark.createDataFrame(table, "record_id long, code string, pay double"))
+        got = found.collect()
+        assert found.columns == ["record_id", "code", "pay", "copies"] and len(got) == len(copies)
+        assert {r.record_id: r.copies for r in got} == copies and {tuple(r)[:3] for r in got} <= set(table)
+        before_exchange = found._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_COL")[1].split("SortAggregate")[0]
+        assert "Sort" not in before_exchange
+
+
 def test_incremental_store_replay_and_failure(spark, movement_tables):
     movements, directory, dictionary, _ = movement_tables
     store = ExtractStore(spark, tempfile.mkdtemp(prefix="store-"))
