Tokens: get the few ids of a word as a list, not as a NumPy array

Symptom: op8_packing used 418 of its 430 CPU seconds a GB in Python.
Evidence: A profile of 20,000 documents shows 1.8 million words that weren't remembered; each took 5.7 microseconds, of which the tokenizer needed 1.4 and building and converting a NumPy array most of the rest.
Fix: Texts up to 1,000 characters take the tokenizer's list of ids; longer ones keep the array, which holds many ids in far less memory.
Effect: at 0.6 GB of input CPU 437 -> 393 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4161 -> 2623 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 108 -> 68 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 236 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 
 import numpy as np
 
@@ -11,6 +12,7 @@ import numpy as np
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_WORDS = 300_000
+SHORT = 1000  # characters
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -44,6 +46,9 @@ class Encoder(dict):
         return ids
 
     def direct(self, text: str) -> bytes:
+        """The ids that the tokenizer gives. A few come faster as a list; many take far less memory as a NumPy array."""
+        if len(text) <= SHORT:
+            return array("I", self.tokenizer.encode_ordinary(text)).tobytes()
         return self.tokenizer.encode_to_numpy(text).astype("<u4").tobytes()
 
     def encode(self, text: str) -> bytes:

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from cohortscope.llm.packing import pack_documents, with_checksum
 from cohortscope.llm.section_tokens import section_tokens
+from cohortscope.llm.tokens import SHORT, Encoder, vocabulary_path
 
 TEXTS = ["the cat sat", "", None, "  two  spaces ", "it's\n\n 12 o'clock \t\nnow", "a b c  d", "é" * 700 + " ñandú 日本語 🙂🙂", "word " * 3000, "x\n" * 50, "\n", "<|endoftext|> a", "a <|endoftext|><|endoftext|>b  <|endoftext|>", "a \nb", " lead"] + [f"short text {i} " + "tail " * (i * 7 % 90) for i in range(150)]
 
@@ -42,6 +43,17 @@ def test_pieces_rebuild_every_document(docs):
     assert filled.count(False) <= 8  # one a partition
 
 
+def test_words_and_long_texts_get_the_same_ids(tokenizer, monkeypatch):
+    """Only texts over the limit build NumPy arrays, which cost more than the ids of a word."""
+    encoder, arrays = Encoder(vocabulary_path()), []
+    build = encoder.tokenizer.encode_to_numpy
+    monkeypatch.setattr(encoder.tokenizer, "encode_to_numpy", lambda text: arrays.append(text) or build(text))
+    long = ["é" * SHORT, "b" * SHORT]  # a space before the second makes it longer
+    for text in ["", "the cat sat", "it's\n\n 12 o'clock", " lead", "日本語 🙂🙂 <|endoftext|>", "é" * (SHORT - 1), f"a {long[1]} {long[0]}", "x" * (SHORT + 1)]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert arrays == [" " + long[1], " " + long[0], "x" * (SHORT + 1)]
+
+
 def test_checksums_and_empty_table(docs):
     packed = pack_documents(docs([(1, "a b"), (1, "a b")]).coalesce(1))
     ids = [r.ids for r in packed.collect()]
